@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslake.operators import dimensions
 from saleslake.operators import star as star_ops
 from saleslake.plans.model import counts_frame, model_latest_day as run_model
 from saleslake.plans.publish import publish_warehouse as run_publish
@@ -212,3 +213,11 @@ def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
         "fact_rows": modelled["fact_sales"],
     }
     return counts_frame(spark, values, list(values), "stage")
+
+
+def dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every ingestion day's customer dimension into a persistent table."""
+    silver = build_silver(spark, root)
+    days = dimensions.customer_days(read_silver(spark, silver))
+    target = new_run_dir(spark, "customer_dimension")
+    return dimensions.merge_customer_days(spark, days, target)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.operators import clean as cleaning
+from saleslake.plans.catalog import infer_schema, register_raw_table
 from saleslake.operators import quality
 from saleslake.session import new_run_dir, use_utc
 from saleslake.sources import raw
@@ -97,3 +98,15 @@ def malformed_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "malformed_lines")
     raw.malformed_lines(_lines(spark, root)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def catalog_raw_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Infer the raw JSON schema and register it as the ``raw_sales`` table.
+
+    Every ``.json`` file counts, batch or not.  The table is created over a
+    fresh folder standing for the raw prefix.
+    """
+    lines = _lines(spark, root).where(F.col("source_file").endswith(".json"))
+    schema_rows = [(r["column_name"], r["data_type"]) for r in infer_schema(spark, lines).collect()]
+    register_raw_table(spark, schema_rows, new_run_dir(spark, "raw_prefix"))
+    return spark.createDataFrame(schema_rows, "column_name string, data_type string")

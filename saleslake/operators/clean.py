@@ -32,10 +32,19 @@ DATE_FORMAT = "yyyy-MM-dd"
 REASONS = ["null_key", "bad_quantity", "bad_price"]
 
 
-def dedup_exact(parsed: DataFrame, group: list[str] | None = None) -> DataFrame:
-    """Distinct rows of ``group`` plus the fourteen fields (default group: batch)."""
+def dedup_exact(
+    parsed: DataFrame, group: list[str] | None = None, keep_position: bool = False
+) -> DataFrame:
+    """Distinct rows of ``group`` plus the fourteen fields (default group: batch).
+
+    With ``keep_position`` each distinct row also carries ``position``, the
+    smallest ``(source_file, line_no)`` among its copies, which identifies
+    the surviving line within its batch.
+    """
     cols = (group if group is not None else ["batch"]) + RECORD_FIELDS
-    return parsed.select(*cols).dropDuplicates()
+    if not keep_position:
+        return parsed.select(*cols).dropDuplicates()
+    return parsed.groupBy(*cols).agg(F.min(F.struct("source_file", "line_no")).alias("position"))
 
 
 def has_keys(keys: list[str] = KEY_FIELDS) -> Column:
