@@ -32,23 +32,43 @@ def is_json_object(line: Column) -> Column:
     return F.json_object_keys(line).isNotNull()
 
 
-def _guard_non_finite(line: Column, value: Column, field: str) -> Column:
-    # from_json also accepts spellings such as "+INF" or "-NaN"; keep a
-    # non-finite value only when it came from an accepted string or a number.
+def guard_non_finite(line: Column, value: Column, field: str) -> Column:
+    """Null a non-finite price or total unless it came from an accepted form.
+
+    ``from_json`` also accepts spellings such as ``"+INF"`` or ``"-NaN"``; a
+    non-finite value is kept only when the raw value is one of the accepted
+    strings or a JSON number.  The raw value is looked up only for the rare
+    non-finite rows.
+    """
     raw = F.get_json_object(line, f"$.{field}")
     accepted = raw.isin(*NON_FINITE_TEXTS) | raw.rlike("^-?[0-9]")
     non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
     return F.when(non_finite & ~accepted, F.lit(None).cast("double")).otherwise(value)
 
 
+def record_struct(line: Column) -> Column:
+    """The raw record as one struct, or null when the line is not a JSON object.
+
+    Only one ``from_json`` call is made per line.  Callers should evaluate it
+    once per row (see ``sources.raw.parse_lines``) and then apply
+    ``guard_non_finite`` to the price and total.
+    """
+    return F.when(is_json_object(line), F.from_json(line, RAW_SCHEMA))
+
+
 def parse_record(line: Column) -> Column:
-    """The fourteen-field record of a line as a struct; all-null for non-objects."""
+    """The fourteen-field record of a line as a struct; all-null for non-objects.
+
+    A self-contained expression for small inputs and single-row checks; bulk
+    parsing goes through ``sources.raw.parse_lines``, which parses each line
+    exactly once.
+    """
     parsed = F.from_json(line, RAW_SCHEMA)
     fields = []
     for name in RECORD_FIELDS:
         value = parsed[name]
         if name in ("unit_price", "total_amount"):
-            value = _guard_non_finite(line, value, name)
+            value = guard_non_finite(line, value, name)
         fields.append(value.alias(name))
     record = F.struct(*fields)
     empty = F.struct(*[F.lit(None).cast(RAW_SCHEMA[n].dataType).alias(n) for n in RECORD_FIELDS])
@@ -63,7 +83,9 @@ def raw_value_present(line: Column, field: str) -> Column:
 __all__ = [
     "NON_FINITE_TEXTS",
     "NUMERIC_FIELDS",
+    "guard_non_finite",
     "is_json_object",
     "parse_record",
     "raw_value_present",
+    "record_struct",
 ]

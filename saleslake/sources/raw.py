@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.batches import batch_of_path, is_directory_part, stamp_time
-from saleslake.functions.json_lines import is_json_object, parse_record
+from saleslake.functions.json_lines import guard_non_finite, is_json_object, record_struct
 from saleslake.schemas import RECORD_FIELDS
 
 LINE_COLUMNS = ["source_file", "line_no", "line"]
@@ -53,13 +53,44 @@ def read_landed_files(spark: SparkSession, lake_root: str, prefix: str = "raw/sa
     )
 
 
+def once(expr) -> "F.Column":
+    """Evaluate ``expr`` once per row, behind an optimizer barrier.
+
+    The value is produced by a generator (``explode`` of a one-element
+    array).  Catalyst never pushes predicates below a generator or copies its
+    expression into them, so an expensive expression such as a JSON parse is
+    computed exactly once per row however many later filters and projections
+    read its fields.
+    """
+    return F.explode(F.array(expr))
+
+
 def with_batch(lines: DataFrame) -> DataFrame:
-    """Keep non-empty lines of batch files and tag each with its batch name."""
-    return (
-        lines.where(F.col("line") != "")
-        .withColumn("batch", batch_of_path(F.col("source_file")))
-        .where(F.col("batch").isNotNull())
-    )
+    """Keep non-empty lines of batch files and tag each with its batch name.
+
+    The name is computed in a projection, where repeated subexpressions are
+    evaluated once, and then passed through a generator so the filter on it
+    is not rewritten into a second evaluation.
+    """
+    named = lines.where(F.col("line") != "").withColumn("_batch", batch_of_path(F.col("source_file")))
+    tagged = named.select(*lines.columns, once(F.col("_batch")).alias("batch"))
+    return tagged.where(F.col("batch").isNotNull())
+
+
+def parse_lines(tagged: DataFrame, keep: list[str]) -> DataFrame:
+    """Parse each line of ``tagged`` once; keep ``keep`` columns and add the record.
+
+    Adds the fourteen record fields and ``readable`` (the line was a JSON
+    object).
+    """
+    parsed = tagged.select(*keep, "line", once(record_struct(F.col("line"))).alias("rec"))
+    fields = []
+    for name in RECORD_FIELDS:
+        value = F.col(f"rec.{name}")
+        if name in ("unit_price", "total_amount"):
+            value = guard_non_finite(F.col("line"), value, name)
+        fields.append(value.alias(name))
+    return parsed.select(*keep, F.col("rec").isNotNull().alias("readable"), *fields)
 
 
 def list_raw_batches(lines: DataFrame) -> DataFrame:
@@ -104,24 +135,14 @@ def parse_raw_lines(lines: DataFrame) -> DataFrame:
     Columns: ``batch, source_file, line_no`` and the fourteen record fields.
     A line that is not a JSON object gives a row whose fields are all null.
     """
-    tagged = with_batch(lines)
-    return tagged.select(
-        "batch", "source_file", "line_no", parse_record(F.col("line")).alias("r")
-    ).select("batch", "source_file", "line_no", *[F.col("r")[f].alias(f) for f in RECORD_FIELDS])
+    return parse_with_readability(lines).drop("readable")
 
 
 def parse_with_readability(lines: DataFrame) -> DataFrame:
     """Parsed rows plus ``readable``: whether the line was a JSON object."""
-    tagged = with_batch(lines)
-    return tagged.select(
-        "batch",
-        "source_file",
-        "line_no",
-        is_json_object(F.col("line")).alias("readable"),
-        parse_record(F.col("line")).alias("r"),
-    ).select(
-        "batch", "source_file", "line_no", "readable", *[F.col("r")[f].alias(f) for f in RECORD_FIELDS]
-    )
+    keep = ["batch", "source_file", "line_no"]
+    parsed = parse_lines(with_batch(lines), keep)
+    return parsed.select(*keep, "readable", *RECORD_FIELDS)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

@@ -4,15 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saleslake.session import hadoop_fs
+
+# Inputs below this size may sit in a single file split; they are spread over
+# the session's cores before CPU-heavy parsing.  Larger inputs already arrive
+# in many splits and are never reshuffled.
+SMALL_INPUT_BYTES = 1 << 30
+
+
+def table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(root, name))
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    fs, hpath = hadoop_fs(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def spread_if_small(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Round-robin a small input over all cores; leave a large one as scanned."""
+    if input_bytes(spark, path) < SMALL_INPUT_BYTES:
+        return df.repartition(spark.sparkContext.defaultParallelism)
+    return df
 
 
 def sales_lines(spark: SparkSession, root: str) -> DataFrame:
     """Landed raw lines ``(source_file, line_no, line)``."""
-    return read_table(spark, root, "sales_feed").select("source_file", "line_no", "line")
+    path = table_path(root, "sales_feed")
+    lines = spark.read.parquet(path).select("source_file", "line_no", "line")
+    return spread_if_small(spark, lines, path)
 
 
 def object_arrivals(spark: SparkSession, root: str) -> DataFrame:
