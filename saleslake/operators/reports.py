@@ -113,6 +113,13 @@ def store_daily_revenue(clean_rows: DataFrame) -> DataFrame:
     )
 
 
+def store_daily_counts(clean_rows: DataFrame) -> DataFrame:
+    """Sales and revenue per store and sale date (dated rows only)."""
+    return _dated(clean_rows).groupBy("store_id", F.col("date").alias("sale_date")).agg(
+        F.count("*").alias("n_sales"), revenue(F.col("total_amount")).alias("revenue")
+    )
+
+
 def store_running_revenue(clean_rows: DataFrame) -> DataFrame:
     """Daily revenue per store and its running total in date order."""
     order = Window.partitionBy("store_id").orderBy("sale_date").rowsBetween(Window.unboundedPreceding, 0)
