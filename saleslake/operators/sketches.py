@@ -1,8 +1,9 @@
 """Approximate and sampled views of clean sales.
 
-* Distinct customers use mergeable HLL sketches (DataSketches, 2^14 buckets:
-  about 0.8% relative standard error).  In small groups the sketch keeps its
-  coupons in a list, which counts exactly.
+* Distinct customers use mergeable theta sketches (DataSketches, 2^14
+  nominal entries).  A sketch keeps every hash until it holds 2^14 of them,
+  so groups up to that size are counted exactly; beyond it the relative
+  standard error is about 0.8%, in bounded memory per group.
 * Price quantiles use Spark's Greenwald-Khanna ``percentile_approx``, which
   returns values that occur in the data, with rank error below 0.01%.
 * Heavy products are found from per-product unit totals.  Spark's hash
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from saleslake.functions.draws import bernoulli
 from saleslake.schemas import RECORD_FIELDS
 
-HLL_LG_K = 14
+THETA_LG_K = 14
 QUANTILE_ACCURACY = 10000
 
 
@@ -29,7 +30,13 @@ def approx_distinct_customers(clean_rows: DataFrame) -> DataFrame:
     return (
         clean_rows.where(F.col("date").isNotNull())
         .groupBy("store_id", F.trunc("date", "month").alias("month"))
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", HLL_LG_K)).alias("n_customers_est"))
+        # Sketches skip empty strings; a constant prefix keeps ids distinct and
+        # makes the empty id count like any other.
+        .agg(
+            F.theta_sketch_estimate(
+                F.theta_sketch_agg(F.concat(F.lit("id:"), F.col("customer_id")), THETA_LG_K)
+            ).alias("n_customers_est")
+        )
         .select("store_id", "month", F.col("n_customers_est").cast("bigint"))
     )
 
