@@ -295,11 +295,15 @@ daily AS (
 ),
 stats AS (
   SELECT *, avg(CAST(revenue AS DOUBLE)) OVER (PARTITION BY store_id) AS mean,
-         stddev_pop(CAST(revenue AS DOUBLE)) OVER (PARTITION BY store_id) AS sd
+         stddev_pop(CAST(revenue AS DOUBLE)) OVER (PARTITION BY store_id) AS sd,
+         CAST(revenue * 100 AS HUGEINT) AS cents,
+         count(*) OVER (PARTITION BY store_id)::HUGEINT AS n,
+         sum(CAST(revenue * 100 AS HUGEINT)) OVER (PARTITION BY store_id) AS s,
+         sum(CAST(revenue * 100 AS HUGEINT) * CAST(revenue * 100 AS HUGEINT)) OVER (PARTITION BY store_id) AS q
   FROM daily
 )
 SELECT store_id, sale_date, revenue, mean, sd, (CAST(revenue AS DOUBLE) - mean) / sd AS z
-FROM stats WHERE sd > 0 AND abs((CAST(revenue AS DOUBLE) - mean) / sd) > 3"""
+FROM stats WHERE n * q - s * s > 0 AND (n * cents - s) * (n * cents - s) > 9 * (n * q - s * s)"""
 
 DIM_ATTRIBUTE_CONFLICTS_SQL = _CLEAN + """,
 entries AS (

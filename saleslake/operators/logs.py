@@ -85,7 +85,7 @@ def late_log_events(logs: DataFrame, lateness_seconds: float = 600.0) -> DataFra
     )
 
 
-def error_rate_anomaly(logs: DataFrame, hours_back: int = 24, k: float = 3.0) -> DataFrame:
+def error_rate_anomaly(logs: DataFrame, hours_back: int = 24, k: int = 3) -> DataFrame:
     """Hours whose error count exceeds the previous day's mean by ``k`` deviations.
 
     Hours run from the first to the last hour with any event; hours without
@@ -98,15 +98,21 @@ def error_rate_anomaly(logs: DataFrame, hours_back: int = 24, k: float = 3.0) ->
     counts = error_lines(logs).groupBy(hour.alias("hour")).agg(F.count("*").alias("n_errors"))
     series = hours.join(counts, "hour", "left").select("hour", F.coalesce("n_errors", F.lit(0)).cast("bigint").alias("n_errors"))
     prev = Window.orderBy("hour").rowsBetween(-hours_back, -1)
+    c = F.col("n_errors")
     out = series.select(
         "hour",
         "n_errors",
-        F.avg(F.col("n_errors").cast("double")).over(prev).alias("baseline_mean"),
-        F.stddev_pop(F.col("n_errors").cast("double")).over(prev).alias("baseline_sd"),
+        F.avg(c.cast("double")).over(prev).alias("baseline_mean"),
+        F.stddev_pop(c.cast("double")).over(prev).alias("baseline_sd"),
+        F.count(c).over(prev).alias("m"),
+        F.sum(c).over(prev).alias("s"),
+        F.sum(c * c).over(prev).alias("q"),
     )
-    flag = (
-        F.col("baseline_mean").isNotNull()
-        & (F.col("n_errors") >= 1)
-        & (F.col("n_errors") > F.col("baseline_mean") + F.lit(k) * F.col("baseline_sd"))
+    # n > mean + k*sd decided exactly on the integer counts:
+    # m*n - S > 0 and (m*n - S)^2 > k^2 * (m*Q - S^2).
+    dev = F.col("m") * c - F.col("s")
+    spread = F.col("m") * F.col("q") - F.col("s") * F.col("s")
+    flag = (F.col("m") > 0) & (c >= 1) & (dev > 0) & (dev * dev > F.lit(k * k) * spread)
+    return out.select(
+        "hour", "n_errors", "baseline_mean", "baseline_sd", F.coalesce(flag, F.lit(False)).alias("is_anomaly")
     )
-    return out.withColumn("is_anomaly", F.coalesce(flag, F.lit(False)))

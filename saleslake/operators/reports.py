@@ -163,21 +163,30 @@ def price_band_histogram(clean_rows: DataFrame) -> DataFrame:
     )
 
 
-def store_revenue_outliers(daily: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Store-days whose revenue is more than ``threshold`` deviations from the store mean."""
+def store_revenue_outliers(daily: DataFrame, threshold: int = 3) -> DataFrame:
+    """Store-days whose revenue is more than ``threshold`` deviations from the store mean.
+
+    The test |z| > k is decided exactly, in integer cents, as
+    (n*x - S)^2 > k^2 * (n*Q - S^2), with S and Q the store's sum and sum of
+    squares over n days; summation order cannot move a day across the
+    boundary.  mean, sd and z are reported as doubles.
+    """
     by_store = Window.partitionBy("store_id")
     rev = F.col("revenue").cast("double")
+    cents = (F.col("revenue") * 100).cast("decimal(38,0)")
+    n = F.count("*").over(by_store).cast("decimal(38,0)")
+    total = F.sum(cents).over(by_store)
+    squares = F.sum(cents * cents).over(by_store)
     stats = daily.select(
         "store_id",
         "sale_date",
         "revenue",
         F.avg(rev).over(by_store).alias("mean"),
         F.stddev_pop(rev).over(by_store).alias("sd"),
+        (n * cents - total).alias("dev"),
+        (n * squares - total * total).alias("spread"),
     )
+    k2 = F.lit(int(threshold) ** 2).cast("decimal(38,0)")
+    outlier = (F.col("spread") > 0) & (F.col("dev") * F.col("dev") > k2 * F.col("spread"))
     z = (F.col("revenue").cast("double") - F.col("mean")) / F.col("sd")
-    return (
-        stats.where(F.col("sd") > 0)
-        .withColumn("z", z)
-        .where(F.abs(F.col("z")) > threshold)
-        .select("store_id", "sale_date", "revenue", "mean", "sd", "z")
-    )
+    return stats.where(outlier).select("store_id", "sale_date", "revenue", "mean", "sd", z.alias("z"))
