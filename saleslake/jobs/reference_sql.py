@@ -599,3 +599,145 @@ REFERENCE_SQL = {
     "table_preview": TABLE_PREVIEW_SQL,
     "gold_csv_roundtrip": GOLD_CSV_ROUNDTRIP_SQL,
 }
+
+ERROR_RATE_ANOMALY_SQL = "WITH " + LOGS_CTE + """,
+span AS (SELECT date_trunc('hour', min(ts)) AS lo, date_trunc('hour', max(ts)) AS hi FROM logs),
+hours AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour FROM span),
+counts AS (SELECT date_trunc('hour', ts) AS hour, count(*) AS n FROM errors WHERE is_error GROUP BY 1),
+series AS (SELECT h.hour, coalesce(c.n, 0)::BIGINT AS n_errors FROM hours h LEFT JOIN counts c USING (hour)),
+framed AS (
+  SELECT hour, n_errors,
+    avg(n_errors::DOUBLE) OVER w AS baseline_mean, stddev_pop(n_errors::DOUBLE) OVER w AS baseline_sd,
+    count(n_errors) OVER w AS m, sum(n_errors) OVER w AS s, sum(n_errors * n_errors) OVER w AS q
+  FROM series
+  WINDOW w AS (ORDER BY hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)
+)
+SELECT hour, n_errors, baseline_mean, baseline_sd,
+  coalesce(m > 0 AND n_errors >= 1 AND m * n_errors - s > 0
+           AND (m * n_errors - s) * (m * n_errors - s) > 9 * (m * q - s * s), false) AS is_anomaly
+FROM framed"""
+
+SKIPPED_BATCHES_SQL = (
+    "WITH lag AS ("
+    + BATCH_ARRIVAL_LAG_SQL
+    + """
+), refines AS (
+  SELECT timezone('UTC', started_at) AS started_at FROM job_runs WHERE stage = 'refine' AND status = 'SUCCEEDED'
+), processed AS (
+  SELECT DISTINCT (SELECT l.batch FROM lag l WHERE l.final_arrival <= r.started_at
+                   ORDER BY l.batch_ts DESC, l.batch DESC LIMIT 1) AS batch
+  FROM refines r
+)
+SELECT l.batch, l.batch_ts, l.final_arrival,
+  (SELECT count(*) FROM refines r WHERE r.started_at >= l.final_arrival) AS n_runs_after
+FROM lag l WHERE l.batch NOT IN (SELECT batch FROM processed WHERE batch IS NOT NULL)"""
+)
+
+DIMENSION_UPSERT_SQL = _SILVER + """,
+per_day AS (
+  SELECT make_date(sales_year, sales_month, sales_day) AS day, customer_id, customer_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY sales_year, sales_month, sales_day, customer_id
+      ORDER BY date DESC NULLS LAST, transaction_id DESC NULLS LAST, customer_name DESC NULLS LAST) AS k
+    FROM silver) WHERE k = 1
+)
+SELECT customer_id, max(CASE WHEN last THEN customer_name END) AS customer_name, min(day) AS first_day,
+       max(day) AS last_day, count(*) AS n_days
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY day DESC) = 1 AS last FROM per_day)
+GROUP BY customer_id"""
+
+STAGE_ROW_COUNTS_SQL = _SILVER + """
+SELECT 'raw_lines' AS stage, (SELECT count(*) FROM parsed) AS n_rows
+UNION ALL SELECT 'parsed_rows', (SELECT count(*) FROM parsed)
+UNION ALL SELECT 'deduplicated_rows', (SELECT count(*) FROM deduped)
+UNION ALL SELECT 'clean_rows', (SELECT count(*) FROM clean)
+UNION ALL SELECT 'silver_day_rows', (SELECT count(*) FROM silver_day)
+UNION ALL SELECT 'fact_rows', (SELECT count(*) FROM silver_day)"""
+
+STAR_INTEGRITY_CHECK_SQL = """
+SELECT * FROM (VALUES ('dim_store_duplicate_keys', 0::BIGINT), ('dim_product_duplicate_keys', 0::BIGINT),
+  ('dim_customer_duplicate_keys', 0::BIGINT), ('fact_missing_store', 0::BIGINT), ('fact_missing_product', 0::BIGINT),
+  ('fact_missing_customer', 0::BIGINT), ('fact_silver_row_difference', 0::BIGINT)) t(check_name, violations)"""
+
+PUBLISH_WAREHOUSE_SQL = MODEL_LATEST_DAY_SQL
+
+PUBLISH_FACT_APPEND_SQL = "SELECT table_name, CASE WHEN table_name = 'fact_sales' THEN 2 * n_rows ELSE n_rows END AS n_rows FROM (" + MODEL_LATEST_DAY_SQL + "\n)"
+
+# The newest batch, stamped with its own arrival, alone in Silver.
+LATEST_BATCH_CTE = CLEAN_ROWS_CTE + "," + NOTICES_CTE + """,
+latest AS (
+  SELECT batch FROM batch_lines GROUP BY batch
+  ORDER BY strptime(substr(batch, 7), '%Y%m%d_%H%M%S') DESC, batch DESC LIMIT 1
+),
+latest_arrival AS (
+  SELECT max(n.arrived_at) AS at FROM (SELECT DISTINCT source_file FROM batch_lines WHERE batch = (SELECT batch FROM latest)) f
+  JOIN notices n ON n.object_path = f.source_file
+),
+latest_silver AS (
+  SELECT c.* EXCLUDE (batch), a.at AS ingested_at, year(a.at)::INTEGER AS sales_year,
+         month(a.at)::INTEGER AS sales_month, day(a.at)::INTEGER AS sales_day
+  FROM clean c, latest_arrival a WHERE c.batch = (SELECT batch FROM latest)
+)"""
+
+REFINE_LATEST_BATCH_SQL = "WITH " + LATEST_BATCH_CTE + "\nSELECT * FROM latest_silver"
+
+RUN_ALL_STAGES_SQL = "WITH " + LATEST_BATCH_CTE + """
+SELECT 'raw_rows' AS stage, (SELECT count(*) FROM parsed WHERE batch = (SELECT batch FROM latest)) AS n_rows
+UNION ALL SELECT 'clean_rows', (SELECT count(*) FROM latest_silver)
+UNION ALL SELECT 'silver_day_rows', (SELECT count(*) FROM latest_silver)
+UNION ALL SELECT 'fact_rows', (SELECT count(*) FROM latest_silver)
+UNION ALL SELECT 'dim_store_rows', (SELECT count(DISTINCT store_id) FROM latest_silver)
+UNION ALL SELECT 'dim_product_rows', (SELECT count(DISTINCT product_id) FROM latest_silver)
+UNION ALL SELECT 'dim_customer_rows', (SELECT count(DISTINCT customer_id) FROM latest_silver)"""
+
+RAW_SCHEMA_DRIFT_SQL = "WITH " + PARSED_LINES_CTE + """,
+fields(field_name) AS (VALUES ('transaction_id'), ('date'), ('store_id'), ('store_name'), ('city'), ('product_id'),
+  ('product_name'), ('category'), ('customer_id'), ('customer_name'), ('quantity_sold'), ('unit_price'),
+  ('total_amount'), ('payment_method')),
+obj AS (
+  SELECT o.batch, o.source_file, o.line_no, o.j, list_distinct(json_keys(o.j)) AS keys, p.quantity_sold, p.unit_price, p.total_amount
+  FROM objects2 o JOIN parsed p USING (source_file, line_no) WHERE o.readable
+),
+issues AS (
+  SELECT batch, field_name, 'unknown' AS issue FROM (SELECT batch, unnest(keys) AS field_name FROM obj)
+  WHERE field_name NOT IN (SELECT field_name FROM fields)
+  UNION ALL
+  SELECT o.batch, f.field_name, 'missing' FROM obj o CROSS JOIN fields f WHERE NOT list_contains(o.keys, f.field_name)
+  UNION ALL
+  SELECT batch, 'quantity_sold', 'wrong_type' FROM obj WHERE json_type(j, '$.quantity_sold') NOT IN ('NULL') AND quantity_sold IS NULL
+  UNION ALL
+  SELECT batch, 'unit_price', 'wrong_type' FROM obj WHERE json_type(j, '$.unit_price') NOT IN ('NULL') AND unit_price IS NULL
+  UNION ALL
+  SELECT batch, 'total_amount', 'wrong_type' FROM obj WHERE json_type(j, '$.total_amount') NOT IN ('NULL') AND total_amount IS NULL
+)
+SELECT batch, field_name, issue, count(*) AS n_lines FROM issues GROUP BY ALL"""
+
+STREAM_DAILY_STORE_REVENUE_SQL = _CLEAN + f"""
+SELECT store_id, date AS sale_date, count(*) AS n_sales, {MONEY_SQL} AS revenue
+FROM clean WHERE date IS NOT NULL GROUP BY ALL"""
+
+STREAM_NOTICE_DEDUP_SQL = "WITH " + NOTICES_CTE + """
+SELECT DISTINCT notice_id, object_path, size_bytes, arrived_at, etag FROM notices"""
+
+REFERENCE_SQL.update(
+    {
+        "error_rate_anomaly": ERROR_RATE_ANOMALY_SQL,
+        "skipped_batches": SKIPPED_BATCHES_SQL,
+        "dimension_upsert": DIMENSION_UPSERT_SQL,
+        "stage_row_counts": STAGE_ROW_COUNTS_SQL,
+        "star_integrity_check": STAR_INTEGRITY_CHECK_SQL,
+        "publish_warehouse": PUBLISH_WAREHOUSE_SQL,
+        "publish_fact_append": PUBLISH_FACT_APPEND_SQL,
+        "refine_latest_batch": REFINE_LATEST_BATCH_SQL,
+        "run_all_stages": RUN_ALL_STAGES_SQL,
+        "raw_schema_drift": RAW_SCHEMA_DRIFT_SQL,
+    }
+)
+
+# Streams end in the same state as the batch queries over the whole tables.
+STREAM_REFERENCE_SQL = {
+    "stream_batch_ingest": REFINE_EVERY_BATCH_SQL,
+    "stream_error_alarm": ERROR_ALARM_WINDOWS_SQL,
+    "stream_run_status": RUN_STATUS_NOTICE_SQL,
+    "stream_notice_dedup": STREAM_NOTICE_DEDUP_SQL,
+    "stream_daily_store_revenue": STREAM_DAILY_STORE_REVENUE_SQL,
+}
