@@ -18,11 +18,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from saleslake.functions.batches import batch_of_path
+from saleslake.functions.batches import batch_of_path, stamp_time
 from saleslake.operators.clean import clean, dedup_exact
 from saleslake.schemas import PARTITION_COLUMNS, RECORD_FIELDS
 from saleslake.sinks.silver import append_by_day, replace_batches
-from saleslake.sources.raw import list_raw_batches, parse_raw_lines, pick_latest_batch, require_rows
+from saleslake.sources.raw import parse_raw_lines
 
 
 def stamp(df: DataFrame, at: Column) -> DataFrame:
@@ -107,12 +107,22 @@ def refine_latest_batch(
     the batch's arrival.  Only the chosen batch's files are read: their paths
     are pushed into the scan as a filter.
     """
-    latest = pick_latest_batch(require_rows(list_raw_batches(lines), "raw sales batch")).first()
-    name = latest["batch"]
-    files = [
-        r["source_file"]
-        for r in batch_files(lines).where(F.col("batch") == name).select("source_file").collect()
-    ]
+    # The file-to-batch map is small metadata; keep it for the two lookups below.
+    files_of = batch_files(lines).persist()
+    try:
+        latest = (
+            files_of.groupBy("batch")
+            .agg(F.count("*").alias("n"))
+            .select("batch", stamp_time(F.col("batch")).alias("batch_ts"))
+            .orderBy(F.desc("batch_ts"), F.desc("batch"))
+            .first()
+        )
+        if latest is None:
+            raise ValueError("no raw sales batch found")
+        name = latest["batch"]
+        files = [r["source_file"] for r in files_of.where(F.col("batch") == name).collect()]
+    finally:
+        files_of.unpersist()
     batch_lines = lines.where(F.col("source_file").isin(files))
     if at_micros is None:
         row = (

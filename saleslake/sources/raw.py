@@ -16,22 +16,36 @@ from pyspark.sql import functions as F
 from saleslake.functions.batches import batch_of_path, is_directory_part, stamp_time
 from saleslake.functions.json_lines import guard_non_finite, is_json_object, record_struct
 from saleslake.schemas import RECORD_FIELDS
+from saleslake.session import hadoop_fs
 
 LINE_COLUMNS = ["source_file", "line_no", "line"]
 
 
+def relative_path(spark: SparkSession, file_path, lake_root: str):
+    """A file's path relative to the lake root, from Spark's file metadata.
+
+    Scheme and authority are dropped and percent-escapes decoded, so the
+    result matches object keys such as ``raw/sales/sales_<stamp>.json``.
+    """
+    fs, root = hadoop_fs(spark, lake_root)
+    root_path = fs.makeQualified(root).toUri().getPath().rstrip("/") + "/"
+    bare = F.url_decode(F.regexp_replace(file_path, r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", ""))
+    return F.when(bare.startswith(root_path), F.substring(bare, len(root_path) + 1, 1 << 30))
+
+
 def read_landed_files(spark: SparkSession, lake_root: str, prefix: str = "raw/sales") -> DataFrame:
     """Lines of every file under ``lake_root/prefix`` with 1-based line numbers.
 
-    Files are split across tasks as usual.  A line's number is its position in
-    its split plus the line count of the file's earlier splits, so no file is
-    ever funnelled through one task.
+    Files are split across tasks as usual.  A line's number is its position
+    within its split plus the line count of the file's earlier splits, so no
+    file is ever funnelled through one task.  Positions within a split come
+    from the scan order, which ``monotonically_increasing_id`` preserves.
     """
     root = lake_root.rstrip("/")
     text = (
         spark.read.option("recursiveFileLookup", "true")
         .option("lineSep", "\n")
-        .text(f"{root}/{prefix}")
+        .text(f"{root}/{prefix.strip('/')}")
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("file_path"),
@@ -39,17 +53,15 @@ def read_landed_files(spark: SparkSession, lake_root: str, prefix: str = "raw/sa
             F.monotonically_increasing_id().alias("row_id"),
         )
     )
-    rel = F.regexp_extract(F.col("file_path"), r"(" + prefix.strip("/") + r"/.*)$", 1)
-    text = text.withColumn("source_file", rel)
     in_block = Window.partitionBy("file_path", "block_start").orderBy("row_id")
     numbered = text.withColumn("pos", F.row_number().over(in_block))
     block_sizes = numbered.groupBy("file_path", "block_start").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = block_sizes.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
     return numbered.join(offsets, ["file_path", "block_start"]).select(
-        "source_file", (F.col("offset") + F.col("pos")).cast("bigint").alias("line_no"), "line"
+        relative_path(spark, F.col("file_path"), root).alias("source_file"),
+        (F.col("offset") + F.col("pos")).cast("bigint").alias("line_no"),
+        "line",
     )
 
 

@@ -28,14 +28,10 @@ from saleslake.operators.clean import clean, dedup_exact
 from saleslake.operators.reports import store_daily_counts
 from saleslake.plans.refine import batch_arrivals, stamp
 from saleslake.schemas import PARTITION_COLUMNS, RECORD_FIELDS
-from saleslake.sources.raw import parse_raw_lines
+from saleslake.sources.raw import parse_raw_lines, relative_path
 from saleslake.sources.silver import silver_schema
 
 
-def _relative(path_col, prefix: str):
-    return F.regexp_extract(path_col, "(" + prefix.strip("/") + "/.*)$", 1)
-
-
 def raw_stream(spark: SparkSession, raw_root: str, prefix: str = "raw/sales") -> DataFrame:
     """The raw prefix as a stream of ``(source_file, line)``."""
     return (
@@ -44,7 +40,7 @@ def raw_stream(spark: SparkSession, raw_root: str, prefix: str = "raw/sales") ->
         .option("lineSep", "\n")
         .option("maxFileAge", "36500d")
         .load(f"{raw_root.rstrip('/')}/{prefix.strip('/')}")
-        .select(_relative(F.col("_metadata.file_path"), prefix).alias("source_file"), F.col("value").alias("line"))
+        .select(relative_path(spark, F.col("_metadata.file_path"), raw_root).alias("source_file"), F.col("value").alias("line"))
     )
 
 
@@ -59,7 +55,7 @@ def read_batches(spark: SparkSession, raw_root: str, touched: list[tuple[str, bo
         .option("lineSep", "\n")
         .text(paths)
         .select(
-            _relative(F.col("_metadata.file_path"), prefix).alias("source_file"),
+            relative_path(spark, F.col("_metadata.file_path"), raw_root).alias("source_file"),
             F.lit(None).cast("bigint").alias("line_no"),
             F.col("value").alias("line"),
         )

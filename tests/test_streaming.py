@@ -124,3 +124,27 @@ def test_error_alarm_stream_counts_late_lines_and_ignores_repeats(spark):
         monitors.start_error_alarm(monitors.stream_of_table(spark, folder, like), out, ckpt).awaitTermination()
     got = {r["window_start"]: r["error_count"] for r in current_rows(spark, out, ["window_start"]).collect()}
     assert got == {t: 2, t + dt.timedelta(hours=2): 1}
+
+
+def test_landed_files_are_numbered_across_splits(spark):
+    from saleslake.sources.raw import read_landed_files
+
+    run = new_run_dir(spark, "test_landed")
+    # Made-up lines; the long file spans many splits at a 1 KB split size.
+    files = {
+        "raw/sales/sales_20250301_100000.json": [f'{{"n": {i}, "pad": "{"x" * 40}"}}' for i in range(300)],
+        "raw/sales/notes.txt": ["one", "", "three"],
+    }
+    for name, content in files.items():
+        target = os.path.join(local(run), name)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8") as fh:
+            fh.write("\n".join(content) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        got = sorted((r["source_file"], r["line_no"], r["line"]) for r in read_landed_files(spark, run).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = sorted((name, i + 1, text) for name, content in files.items() for i, text in enumerate(content))
+    assert got == want
