@@ -221,3 +221,16 @@ def dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
     days = dimensions.customer_days(read_silver(spark, silver))
     target = new_run_dir(spark, "customer_dimension")
     return dimensions.merge_customer_days(spark, days, target)
+
+
+def warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Columns and declared types of the warehouse tables after a publish."""
+    gold, counts = _gold(spark, root)
+    db = _warehouse(spark)
+    run_publish(spark, gold, db, expected_fact_rows=counts["silver_day_rows"])
+    rows = []
+    for table in STAR_TABLES:
+        for r in spark.sql(f"DESCRIBE TABLE `{db}`.`{table}`").collect():
+            if r["col_name"] and not r["col_name"].startswith("#"):
+                rows.append((table, r["col_name"], r["data_type"]))
+    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string")

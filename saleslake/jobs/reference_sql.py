@@ -741,3 +741,36 @@ STREAM_REFERENCE_SQL = {
     "stream_notice_dedup": STREAM_NOTICE_DEDUP_SQL,
     "stream_daily_store_revenue": STREAM_DAILY_STORE_REVENUE_SQL,
 }
+
+
+DROP_NULL_KEYS_SQL = "WITH " + CLEAN_ROWS_CTE + f"""
+SELECT batch, {RECORD_COLUMNS_SQL} FROM deduped
+WHERE transaction_id IS NOT NULL AND store_id IS NOT NULL AND product_id IS NOT NULL AND customer_id IS NOT NULL"""
+
+POSITIVE_MEASURES_SQL = "WITH " + CLEAN_ROWS_CTE + f"\nSELECT batch, {RECORD_COLUMNS_SQL} FROM kept"
+
+RECOMPUTE_TOTAL_SQL = "WITH " + CLEAN_ROWS_CTE + """
+SELECT batch, transaction_id, date, store_id, store_name, city, product_id, product_name, category, customer_id,
+  customer_name, quantity_sold, unit_price, fresh_total AS total_amount, payment_method FROM kept"""
+
+WAREHOUSE_TABLES_SQL = """
+SELECT * FROM (VALUES
+  ('fact_sales', 'transaction_id', 'varchar(50)'), ('fact_sales', 'date', 'date'), ('fact_sales', 'store_id', 'varchar(20)'),
+  ('fact_sales', 'product_id', 'varchar(20)'), ('fact_sales', 'customer_id', 'varchar(20)'), ('fact_sales', 'quantity_sold', 'int'),
+  ('fact_sales', 'unit_price', 'double'), ('fact_sales', 'total_amount', 'double'), ('fact_sales', 'payment_method', 'varchar(50)'),
+  ('dim_store', 'store_id', 'varchar(20)'), ('dim_store', 'store_name', 'varchar(100)'), ('dim_store', 'city', 'varchar(100)'),
+  ('dim_product', 'product_id', 'varchar(20)'), ('dim_product', 'product_name', 'varchar(100)'), ('dim_product', 'category', 'varchar(50)'),
+  ('dim_customer', 'customer_id', 'varchar(20)'), ('dim_customer', 'customer_name', 'varchar(100)')
+) t(table_name, column_name, data_type)"""
+
+REFERENCE_SQL.update(
+    {
+        "drop_null_keys": DROP_NULL_KEYS_SQL,
+        "conform_types": DROP_NULL_KEYS_SQL,
+        "positive_measures": POSITIVE_MEASURES_SQL,
+        "recompute_total": RECOMPUTE_TOTAL_SQL,
+        "parse_sale_date": CLEAN_SALES_ROWS_SQL,
+        "ingestion_stamp": REFINE_EVERY_BATCH_SQL,
+        "warehouse_tables": WAREHOUSE_TABLES_SQL,
+    }
+)

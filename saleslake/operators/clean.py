@@ -47,6 +47,32 @@ def dedup_exact(
     return parsed.groupBy(*cols).agg(F.min(F.struct("source_file", "line_no")).alias("position"))
 
 
+def conform(df: DataFrame, types: dict[str, str] | None = None) -> DataFrame:
+    """Convert columns to their declared types; a value that does not convert is null."""
+    types = types or {"quantity_sold": "int", "unit_price": "double"}
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+
+
+def require_keys(df: DataFrame, keys: list[str] = KEY_FIELDS) -> DataFrame:
+    """Drop rows missing any key; empty strings count as present."""
+    return df.dropna(subset=keys)
+
+
+def keep_positive(df: DataFrame) -> DataFrame:
+    """Keep rows whose quantity and price are above 0 (NaN passes, null does not)."""
+    return df.where(good_quantity() & good_price())
+
+
+def with_total(df: DataFrame) -> DataFrame:
+    """Replace the total with quantity x price rounded half-up to cents."""
+    return df.withColumn("total_amount", recomputed_total())
+
+
+def parse_date(df: DataFrame, column: str = "date") -> DataFrame:
+    """Read the sale date strictly as yyyy-MM-dd; a bad date becomes null."""
+    return df.withColumn(column, sale_date(F.col(column)))
+
+
 def has_keys(keys: list[str] = KEY_FIELDS) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
