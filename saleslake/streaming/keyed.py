@@ -21,12 +21,16 @@ def write_updates(updates: DataFrame, root: str, batch_id: int) -> None:
     updates.write.mode("overwrite").parquet(f"{root}/batch_id={int(batch_id)}")
 
 
-def current_rows(spark: SparkSession, root: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """The latest stored row of every key."""
+def current_rows(
+    spark: SparkSession, root: str, keys: list[str], schema: str | None = None, before_batch: int | None = None
+) -> DataFrame:
+    """The latest stored row of every key, optionally as of before a micro-batch."""
     if not path_exists(spark, root):
         if schema is None:
             raise ValueError(f"no updates stored under {root}")
         return spark.createDataFrame([], schema)
     stored = spark.read.parquet(root)
+    if before_batch is not None:
+        stored = stored.where(F.col("batch_id") < int(before_batch))
     newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return stored.withColumn("_k", F.row_number().over(newest)).where("_k = 1").drop("_k", "batch_id")

@@ -148,3 +148,27 @@ def test_landed_files_are_numbered_across_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     want = sorted((name, i + 1, text) for name, content in files.items() for i, text in enumerate(content))
     assert got == want
+
+
+def test_run_status_sends_a_notice_when_the_outcome_becomes_final(spark):
+    run = new_run_dir(spark, "test_runs")
+    folder, out, ckpt = f"{run}/runs", f"{run}/out", f"{run}/ckpt"
+    schema = "run_id bigint, execution_name string, stage string, attempt int, started_at timestamp, ended_at timestamp, status string, error_message string, source_path string"
+    t = dt.datetime(2025, 1, 1)
+    m = dt.timedelta(minutes=1)
+    slices = [
+        [(1, "x", "crawl", 1, t, t + m, "SUCCEEDED", None, "p"), (2, "x", "refine", 1, t + m, t + 2 * m, "SUCCEEDED", None, "p")],
+        [(3, "x", "model", 1, t + 2 * m, t + 3 * m, "SUCCEEDED", None, "p"), (4, "x", "publish", 1, t + 4 * m, t + 5 * m, "SUCCEEDED", None, "p")],
+        [(5, "y", "crawl", 1, t + 6 * m, t + 7 * m, "SUCCEEDED", None, "p"), (6, "y", "refine", 1, t + 7 * m, None, "RUNNING", None, "p"),
+         (7, "x", "crawl", 2, t + 8 * m, t + 9 * m, "SUCCEEDED", None, "p")],
+    ]
+    like = spark.createDataFrame([], schema)
+    for rows in slices:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(folder)
+        monitors.start_run_status(monitors.stream_of_table(spark, folder, like), out, ckpt).awaitTermination()
+    status = {r["execution_name"]: r["outcome"] for r in current_rows(spark, f"{out}/status", ["execution_name"]).collect()}
+    assert status == {"x": "SUCCEEDED", "y": "RUNNING"}
+    # x first looks failed (no publish yet, nothing running), then succeeds;
+    # its later unchanged update sends nothing.
+    sent = sorted((r["batch_id"], r["execution_name"], r["outcome"]) for r in spark.read.parquet(f"{out}/sent").collect())
+    assert sent == [(0, "x", "FAILED"), (1, "x", "SUCCEEDED")]
