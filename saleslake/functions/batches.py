@@ -10,34 +10,56 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A batch file: the last path segment is the batch name plus ".json".
-BATCH_FILE_PATTERN = r"(^|/)(sales_[0-9]{8}_[0-9]{6})\.json$"
-# A part file of a directory batch: a ".json" file whose parent is the batch name.
-BATCH_PART_PATTERN = r"(^|/)(sales_[0-9]{8}_[0-9]{6})/[^/]*\.json$"
-
 STAMP_FORMAT = "yyyyMMdd_HHmmss"
 
 
-def _extract(path: Column, pattern: str) -> Column:
-    found = F.regexp_extract(path, pattern, 2)
-    return F.when(found != "", found)
-
-
 def stamp_time(batch: Column) -> Column:
     """UTC time of a batch name ``sales_YYYYMMDD_HHMMSS``; null if not a real time."""
     stamp = F.substring(batch, 7, 15)
     return F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit(STAMP_FORMAT + "X"))
 
 
+def _valid_stamp(name: Column) -> Column:
+    """True when ``sales_YYYYMMDD_HHMMSS`` holds a real date and time.
+
+    Built from integer parts and a calendar check, which is much cheaper per
+    row than parsing with a date-time formatter.
+    """
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(name, start, length).cast("int")
+
+    secs = part(20, 2)
+    ts = F.try_make_timestamp(part(7, 4), part(11, 2), part(13, 2), part(16, 2), part(18, 2), secs, F.lit("UTC"))
+    return ts.isNotNull() & (secs < 60)
+
+
+# The last path segment of a batch file, and the name of a batch folder.
+BATCH_FILE_NAME = r"^sales_[0-9]{8}_[0-9]{6}\.json$"
+BATCH_DIR_NAME = r"^sales_[0-9]{8}_[0-9]{6}$"
+
+
 def batch_of_path(path: Column) -> Column:
-    """The batch a path belongs to, or null when the path is not part of a batch."""
-    name = F.coalesce(_extract(path, BATCH_FILE_PATTERN), _extract(path, BATCH_PART_PATTERN))
-    return F.when(stamp_time(name).isNotNull(), name)
+    """The batch a path belongs to, or null when the path is not part of a batch.
+
+    Only the last two path segments are examined, with anchored patterns,
+    so the cost per row does not grow with the length of the path.
+    """
+    last = F.substring_index(path, "/", -1)
+    parent = F.when(path.contains("/"), F.substring_index(F.substring_index(path, "/", -2), "/", 1))
+    as_file = F.when(last.rlike(BATCH_FILE_NAME), F.substring(last, 1, 21))
+    as_part = F.when(last.endswith(".json") & parent.rlike(BATCH_DIR_NAME), parent)
+    name = F.coalesce(as_file, as_part)
+    return F.when(_valid_stamp(name), name)
 
 
 def is_directory_part(path: Column) -> Column:
     """True when the path is a part file of a directory batch."""
-    return _extract(path, BATCH_FILE_PATTERN).isNull() & _extract(path, BATCH_PART_PATTERN).isNotNull()
+    last = F.substring_index(path, "/", -1)
+    parent = F.when(path.contains("/"), F.substring_index(F.substring_index(path, "/", -2), "/", 1))
+    return ~F.coalesce(last.rlike(BATCH_FILE_NAME), F.lit(False)) & F.coalesce(
+        last.endswith(".json") & parent.rlike(BATCH_DIR_NAME), F.lit(False)
+    )
 
 
 def batch_file_name(ts: Column) -> Column:

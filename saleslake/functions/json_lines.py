@@ -25,6 +25,8 @@ from saleslake.schemas import NUMERIC_FIELDS, RAW_SCHEMA, RECORD_FIELDS
 
 # The only strings accepted as non-finite prices and totals.
 NON_FINITE_TEXTS = ["NaN", "Infinity", "-Infinity"]
+# A raw value that may stand for a non-finite number: one of those strings or a JSON number.
+ACCEPTED_RAW_PATTERN = "^(" + "|".join(NON_FINITE_TEXTS) + "|-?[0-9].*)$"
 
 
 def is_json_object(line: Column) -> Column:
@@ -40,10 +42,11 @@ def guard_non_finite(line: Column, value: Column, field: str) -> Column:
     strings or a JSON number.  The raw value is looked up only for the rare
     non-finite rows.
     """
-    raw = F.get_json_object(line, f"$.{field}")
-    accepted = raw.isin(*NON_FINITE_TEXTS) | raw.rlike("^-?[0-9]")
-    non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-    return F.when(non_finite & ~accepted, F.lit(None).cast("double")).otherwise(value)
+    # The raw value appears once, inside the branch, so it is only looked up
+    # for non-finite rows (a repeated lookup would be hoisted and run for all).
+    accepted = F.get_json_object(line, f"$.{field}").rlike(ACCEPTED_RAW_PATTERN)
+    non_finite = F.coalesce(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), F.lit(False))
+    return F.when(non_finite, F.when(accepted, value)).otherwise(value)
 
 
 def record_struct(line: Column) -> Column:
