@@ -15,14 +15,25 @@ from saleslake.schemas import PARTITION_COLUMNS
 
 
 def append_by_day(df: DataFrame, path: str) -> None:
-    """Append rows to Silver partitioned by sales_year/sales_month/sales_day."""
-    df.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    """Append rows to Silver partitioned by sales_year/sales_month/sales_day.
+
+    Rows are rebalanced on the day first, so a day gets a few well-sized
+    files rather than one per upstream task.
+    """
+    df.hint("rebalance", *PARTITION_COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
 def replace_batches(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by day and batch, replacing only the partitions written."""
+    """Write rows partitioned by day and batch, replacing only the partitions written.
+
+    Rows are first rebalanced on the partition columns: adaptive execution
+    groups each (day, batch) into few tasks, splits a large batch into
+    size-bounded pieces and merges small ones, so each partition gets a few
+    well-sized files instead of one small file from every upstream task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *PARTITION_COLUMNS, "batch")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS, "batch")
         .parquet(path)

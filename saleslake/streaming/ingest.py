@@ -104,7 +104,9 @@ def _handler(
             present = {r["batch"] for r in rows.select("batch").distinct().collect()}
             for name in sorted(present):
                 one = rows.where(F.col("batch") == name).drop("batch")
-                one.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(f"{silver_root}/batch={name}")
+                one.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(
+                    f"{silver_root}/batch={name}"
+                )
                 if daily_root is not None:
                     store_daily_counts(one).write.mode("overwrite").parquet(f"{daily_root}/batch={name}")
         finally:
