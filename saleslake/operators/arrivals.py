@@ -94,25 +94,38 @@ def batch_arrival_lag(batch_files: DataFrame, batches: DataFrame, notices: DataF
         .groupBy("batch")
         .agg(F.min("arrived_at").alias("first_arrival"), F.max("arrived_at").alias("final_arrival"))
     )
-    lagged = batches.select("batch", "batch_ts").join(arrivals, "batch", "left")
-    later = Window.orderBy(F.desc("batch_ts"), F.desc("batch")).rowsBetween(Window.unboundedPreceding, -1)
-    return lagged.select(
+    lagged = batches.select("batch", "batch_ts").join(arrivals, "batch", "left").withColumn(
+        "stamp_day", F.to_date("batch_ts")
+    )
+    # A batch is out of order when a later-stamped batch fully landed first.
+    # Later batches of the same stamp day come from a window per day; later
+    # days contribute their minimum through a running minimum over days, so
+    # no window ever holds more than one day's batches or one row per day.
+    same_day_later = Window.partitionBy("stamp_day").orderBy(F.desc("batch_ts"), F.desc("batch")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    per_day = lagged.groupBy("stamp_day").agg(F.min("final_arrival").alias("day_min"))
+    later_days = Window.orderBy(F.desc("stamp_day")).rowsBetween(Window.unboundedPreceding, -1)
+    after_day = per_day.select("stamp_day", F.min("day_min").over(later_days).alias("later_days_min"))
+    earliest_later = F.least(F.min("final_arrival").over(same_day_later), F.col("later_days_min"))
+    return lagged.join(after_day, "stamp_day", "left").select(
         "batch",
         "batch_ts",
         "first_arrival",
         "final_arrival",
         ((F.unix_micros("final_arrival") - F.unix_micros("batch_ts")) / F.lit(1_000_000.0)).alias("lag_seconds"),
-        F.coalesce(F.min("final_arrival").over(later) < F.col("final_arrival"), F.lit(False)).alias("out_of_order"),
+        F.coalesce(earliest_later < F.col("final_arrival"), F.lit(False)).alias("out_of_order"),
     )
 
 
 def skipped_batches(lag: DataFrame, runs: DataFrame) -> DataFrame:
     """Batches no successful refine run processed, reading only the newest batch.
 
-    Events are batch arrivals and refine starts, sorted by time with arrivals
-    first on ties (a batch that landed at ``t`` is available at ``t``).  The
-    running maximum of landed stamps at a refine start is the batch that run
-    processed; the running count of starts gives the runs after an arrival.
+    Events are batch arrivals and refine starts, ordered by time with
+    arrivals first on ties (a batch that landed at ``t`` is available at
+    ``t``).  The running maximum of landed stamps at a refine start is the
+    batch that run processed; the running count of starts gives the runs
+    after an arrival.
     """
     refines = runs.where((F.col("stage") == "refine") & (F.col("status") == "SUCCEEDED"))
     landed = lag.where(F.col("final_arrival").isNotNull()).select(
@@ -127,14 +140,25 @@ def skipped_batches(lag: DataFrame, runs: DataFrame) -> DataFrame:
         F.lit(None).cast("struct<batch_ts:timestamp,batch:string>").alias("landed"),
         F.lit(None).cast("string").alias("batch"),
     )
-    events = landed.unionByName(starts)
-    so_far = Window.orderBy("t", "kind", "batch").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.orderBy("t", "kind", "batch").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    timeline = events.select(
+    events = landed.unionByName(starts).withColumn("day", F.to_date("t"))
+    # Running values within a day come from a window per day; each day's
+    # carry-in (newest batch landed and starts seen on earlier days) comes
+    # from running aggregates over one row per day.
+    in_day = Window.partitionBy("day").orderBy("t", "kind", "batch").rowsBetween(Window.unboundedPreceding, 0)
+    days = events.groupBy("day").agg(F.max("landed").alias("day_newest"), F.sum("kind").alias("day_starts"))
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carry = days.select(
+        "day",
+        F.max("day_newest").over(before).alias("newest_before"),
+        F.coalesce(F.sum("day_starts").over(before), F.lit(0)).alias("starts_before"),
+        F.sum("day_starts").over(every).alias("all_starts"),
+    )
+    timeline = events.join(carry, "day").select(
         "kind",
         "batch",
-        F.max("landed").over(so_far).alias("newest"),
-        (F.sum("kind").over(whole) - F.sum("kind").over(so_far)).alias("starts_after"),
+        F.greatest(F.max("landed").over(in_day), F.col("newest_before")).alias("newest"),
+        (F.col("all_starts") - F.col("starts_before") - F.sum("kind").over(in_day)).alias("starts_after"),
     )
     processed = timeline.where((F.col("kind") == 1) & F.col("newest").isNotNull()).select(
         F.col("newest.batch").alias("batch")

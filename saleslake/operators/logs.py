@@ -7,7 +7,7 @@ Error lines are filtered before deduplication so only they are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.terms import ERROR_TERMS, has_term, is_error_line
@@ -89,30 +89,43 @@ def error_rate_anomaly(logs: DataFrame, hours_back: int = 24, k: int = 3) -> Dat
     """Hours whose error count exceeds the previous day's mean by ``k`` deviations.
 
     Hours run from the first to the last hour with any event; hours without
-    error lines count 0.  The hourly series has one row per hour of history,
-    so its window runs over a short, time-bounded series.
+    error lines count 0.  Each hour's count is sent to the ``hours_back``
+    hours after it, and every hour sums what it receives (count, sum and sum
+    of squares), so the baseline is a plain distributed aggregate with a
+    fixed fan-out per hour rather than a window over the whole series.
     """
     hour = F.date_trunc("hour", "ts")
     span = logs.agg(F.min(hour).alias("lo"), F.max(hour).alias("hi"))
-    hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"), "hi")
     counts = error_lines(logs).groupBy(hour.alias("hour")).agg(F.count("*").alias("n_errors"))
-    series = hours.join(counts, "hour", "left").select("hour", F.coalesce("n_errors", F.lit(0)).cast("bigint").alias("n_errors"))
-    prev = Window.orderBy("hour").rowsBetween(-hours_back, -1)
+    series = hours.join(counts, "hour", "left").select(
+        "hour", "hi", F.coalesce("n_errors", F.lit(0)).cast("bigint").alias("n_errors")
+    )
     c = F.col("n_errors")
-    out = series.select(
-        "hour",
-        "n_errors",
-        F.avg(c.cast("double")).over(prev).alias("baseline_mean"),
-        F.stddev_pop(c.cast("double")).over(prev).alias("baseline_sd"),
-        F.count(c).over(prev).alias("m"),
-        F.sum(c).over(prev).alias("s"),
-        F.sum(c * c).over(prev).alias("q"),
+    sent = series.select(
+        F.explode(F.sequence(F.lit(1), F.lit(hours_back))).alias("ahead"), "hour", "hi", c.alias("n")
+    ).select((F.col("hour") + F.make_interval(hours=F.col("ahead"))).alias("hour"), "hi", "n").where(
+        F.col("hour") <= F.col("hi")
     )
+    received = sent.groupBy("hour").agg(
+        F.count("*").alias("m"),
+        F.sum("n").alias("s"),
+        F.sum(F.col("n") * F.col("n")).alias("q"),
+    )
+    out = series.join(received, "hour", "left")
+    m, s_, q = F.col("m"), F.col("s"), F.col("q")
+    mean = (s_ / m).cast("double")
+    # Population variance from the sums; clamp tiny negative rounding to 0.
+    sd = F.sqrt(F.greatest(F.lit(0.0), (q / m).cast("double") - mean * mean))
     # n > mean + k*sd decided exactly on the integer counts:
     # m*n - S > 0 and (m*n - S)^2 > k^2 * (m*Q - S^2).
-    dev = F.col("m") * c - F.col("s")
-    spread = F.col("m") * F.col("q") - F.col("s") * F.col("s")
-    flag = (F.col("m") > 0) & (c >= 1) & (dev > 0) & (dev * dev > F.lit(k * k) * spread)
+    dev = m * c - s_
+    spread = m * q - s_ * s_
+    flag = m.isNotNull() & (c >= 1) & (dev > 0) & (dev * dev > F.lit(k * k) * spread)
     return out.select(
-        "hour", "n_errors", "baseline_mean", "baseline_sd", F.coalesce(flag, F.lit(False)).alias("is_anomaly")
+        "hour",
+        "n_errors",
+        mean.alias("baseline_mean"),
+        F.when(m.isNotNull(), sd).alias("baseline_sd"),
+        F.coalesce(flag, F.lit(False)).alias("is_anomaly"),
     )
