@@ -1,6 +1,6 @@
 """Cleaning rules that turn parsed raw rows into Silver rows.
 
-Order matters and follows the producer's contract:
+Order matters and follows the feed's rules:
 
 1. exact duplicates are removed within one batch (all fourteen parsed fields,
    nulls equal, text compared exactly), before anything else;

@@ -2,7 +2,7 @@
 
 Raw (Bronze) records are JSON objects with fourteen fields.  Silver adds the
 ingestion stamp and the ingestion-day partition columns.  Gold is a star: one
-fact table and three dimensions, whose column order is part of their contract
+fact table and three dimensions, whose column order is part of their format
 because the CSV files carry no types and are bound by position on load.
 """
 

@@ -1,7 +1,7 @@
 """Writers of the Silver layer: partitioned Parquet.
 
 Two layouts exist.  The latest-batch refine appends to a table partitioned
-by ingestion day only, as the reference pipeline does; a rerun therefore
+by ingestion day only, the scheduled pipeline's layout; a rerun therefore
 appends again.  The every-batch refine and the stream add the batch as the
 last partition level and overwrite partitions dynamically, so rewriting a
 batch replaces exactly its own rows and a replay adds nothing.
