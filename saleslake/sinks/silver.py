@@ -2,9 +2,11 @@
 
 Two layouts exist.  The latest-batch refine appends to a table partitioned
 by ingestion day only, the scheduled pipeline's layout; a rerun therefore
-appends again.  The every-batch refine and the stream add the batch as the
-last partition level and overwrite partitions dynamically, so rewriting a
-batch replaces exactly its own rows and a replay adds nothing.
+appends again.  The every-batch refine adds the batch as the last partition
+level and overwrites partitions dynamically, so rewriting a batch replaces
+exactly its own rows and a replay adds nothing.  The streaming ingest keeps
+each batch in its own folder (batch first, then day) and replaces the folder
+whole, since a late part can move a batch to another ingestion day.
 """
 
 from __future__ import annotations
