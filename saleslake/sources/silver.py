@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saleslake.schemas import PARTITION_COLUMNS, RAW_SCHEMA, RECORD_FIELDS
+from saleslake.session import hadoop_fs
 
 
 def silver_schema(with_batch: bool = True) -> T.StructType:
@@ -41,17 +42,47 @@ def pick_latest_day(days: DataFrame) -> DataFrame:
     return days.orderBy(*[F.desc(c) for c in PARTITION_COLUMNS]).limit(1)
 
 
+def _numbered_dirs(fs, folder, column: str) -> list[tuple[int, object]]:
+    """``column=<n>`` subfolders of ``folder`` as (n, path), greatest first."""
+    found = []
+    if not fs.exists(folder):
+        return found
+    prefix = column + "="
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].lstrip("-").isdigit():
+            found.append((int(name[len(prefix):]), status.getPath()))
+    return sorted(found, key=lambda item: item[0], reverse=True)
+
+
+def _holds_data(fs, folder) -> bool:
+    files = fs.listFiles(folder, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
+
+
 def latest_day(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """The newest ingestion day of a Silver table; an empty Silver is an error.
 
-    Only the partition columns are read, and only one row comes back.
+    The partition folders are walked from the greatest year, month and day
+    down, comparing the values as numbers, and the first day holding a data
+    file wins.  Only folder listings are made, never a scan of the table.
     """
-    silver = read_silver(spark, path, with_batch=False).select(*PARTITION_COLUMNS)
-    row = silver.agg(F.max(F.struct(*PARTITION_COLUMNS)).alias("d")).first()
-    if row is None or row["d"] is None:
-        raise ValueError(f"Silver at {path} holds no rows")
-    d = row["d"]
-    return int(d[0]), int(d[1]), int(d[2])
+    fs, root = hadoop_fs(spark, path)
+    for year, year_dir in _numbered_dirs(fs, root, "sales_year"):
+        for month, month_dir in _numbered_dirs(fs, year_dir, "sales_month"):
+            for day, day_dir in _numbered_dirs(fs, month_dir, "sales_day"):
+                if _holds_data(fs, day_dir):
+                    return year, month, day
+    raise ValueError(f"Silver at {path} holds no rows")
+
+
+def day_path(path: str, day: tuple[int, int, int]) -> str:
+    y, m, d = day
+    return f"{path.rstrip('/')}/sales_year={y}/sales_month={m}/sales_day={d}"
 
 
 def read_silver_day(
@@ -59,10 +90,16 @@ def read_silver_day(
 ) -> DataFrame:
     """Rows of one ingestion day, from every batch ingested that day.
 
-    The day is given as literals, so the scan prunes to that day's partitions.
+    Only the day's folder is listed and read (the table root is given as the
+    base path, so partition columns are kept), and the partition predicate
+    is kept as well.
     """
     y, m, d = day
-    silver = read_silver(spark, path, with_batch)
+    silver = (
+        spark.read.schema(silver_schema(with_batch))
+        .option("basePath", path)
+        .parquet(day_path(path, day))
+    )
     cond = (F.col("sales_year") == y) & (F.col("sales_month") == m) & (F.col("sales_day") == d)
     keep = (["batch"] if with_batch else []) + RECORD_FIELDS + ["ingested_at"]
     return silver.where(cond).select(*keep)
