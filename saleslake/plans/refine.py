@@ -23,6 +23,7 @@ from saleslake.operators.clean import clean, dedup_exact
 from saleslake.schemas import PARTITION_COLUMNS, RECORD_FIELDS
 from saleslake.sinks.silver import append_by_day, replace_batches
 from saleslake.sources.raw import parse_raw_lines
+from saleslake.sources.silver import silver_batches
 
 
 def stamp(df: DataFrame, at: Column) -> DataFrame:
@@ -75,11 +76,41 @@ class StageCounts:
         return int(self.observations[name].get["n"])
 
 
+def new_batch_files(spark, lines: DataFrame, silver_path: str) -> list[str]:
+    """Files of batches not yet in Silver.
+
+    Batches already written are found by listing Silver's partition folders;
+    the comparison with the raw file list is a distributed anti-join, and only
+    the new files come back to the driver.
+    """
+    done = silver_batches(spark, silver_path)
+    files = batch_files(lines)
+    if done:
+        written = spark.createDataFrame([(b,) for b in done], "batch string")
+        files = files.join(written, "batch", "left_anti")
+    return [r["source_file"] for r in files.select("source_file").collect()]
+
+
 def refine_every_batch(
-    lines: DataFrame, arrivals: DataFrame, silver_path: str, counts: StageCounts | None = None
+    lines: DataFrame,
+    arrivals: DataFrame,
+    silver_path: str,
+    counts: StageCounts | None = None,
+    only_new: bool = False,
 ) -> None:
-    """Clean every batch into Silver, partitioned by ingestion day and batch."""
+    """Clean every batch into Silver, partitioned by ingestion day and batch.
+
+    With ``only_new`` the batches already in Silver are skipped and the new
+    batches' file paths are pushed into the scan, so a daily run reads only
+    what landed since the last one; a run that stopped part-way is finished
+    by running it again.  Without it every batch is rewritten in place.
+    """
     counts = counts or StageCounts()
+    if only_new:
+        fresh = new_batch_files(lines.sparkSession, lines, silver_path)
+        if not fresh:
+            return
+        lines = lines.where(F.col("source_file").isin(fresh))
     parsed = counts.watch(parse_raw_lines(lines), "parsed_rows")
     deduped = counts.watch(dedup_exact(parsed), "deduplicated_rows")
     cleaned = counts.watch(clean(deduped), "clean_rows")

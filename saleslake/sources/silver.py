@@ -103,3 +103,17 @@ def read_silver_day(
     cond = (F.col("sales_year") == y) & (F.col("sales_month") == m) & (F.col("sales_day") == d)
     keep = (["batch"] if with_batch else []) + RECORD_FIELDS + ["ingested_at"]
     return silver.where(cond).select(*keep)
+
+
+def silver_batches(spark: SparkSession, path: str) -> list[str]:
+    """Names of the batches present in a day-and-batch partitioned Silver table."""
+    fs, root = hadoop_fs(spark, path)
+    names = set()
+    for _, year_dir in _numbered_dirs(fs, root, "sales_year"):
+        for _, month_dir in _numbered_dirs(fs, year_dir, "sales_month"):
+            for _, day_dir in _numbered_dirs(fs, month_dir, "sales_day"):
+                for status in fs.listStatus(day_dir):
+                    name = status.getPath().getName()
+                    if status.isDirectory() and name.startswith("batch=") and _holds_data(fs, status.getPath()):
+                        names.add(name[len("batch="):])
+    return sorted(names)

@@ -83,3 +83,22 @@ def test_day_read_prunes_partitions(spark):
     assert day.count() == 2
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "sales_day" in plan
+
+
+def test_incremental_refine_adds_only_new_batches(spark, sf001):
+    from saleslake.plans.refine import refine_every_batch
+    from saleslake.sources.silver import read_silver, silver_batches
+    from saleslake.sources.tables import object_arrivals, sales_lines
+
+    lines, notices = sales_lines(spark, sf001), object_arrivals(spark, sf001)
+    full = new_run_dir(spark, "silver_full") + "/sales"
+    refine_every_batch(lines, notices, full)
+    part = new_run_dir(spark, "silver_part") + "/sales"
+    first = lines.where(~F.col("source_file").contains("sales_20251010"))
+    refine_every_batch(first, notices, part, only_new=True)
+    before = set(silver_batches(spark, part))
+    refine_every_batch(lines, notices, part, only_new=True)
+    refine_every_batch(lines, notices, part, only_new=True)
+    assert set(silver_batches(spark, part)) - before == {b for b in silver_batches(spark, full)} - before
+    key = lambda df: sorted(map(str, df.collect()))
+    assert key(read_silver(spark, part)) == key(read_silver(spark, full))
