@@ -774,3 +774,27 @@ REFERENCE_SQL.update(
         "warehouse_tables": WAREHOUSE_TABLES_SQL,
     }
 )
+
+# Field kinds of every JSON-object line of every .json file, classified by the type rules.
+CATALOG_RAW_SCHEMA_SQL = """
+WITH objs AS (
+  SELECT line::JSON AS j FROM sales_feed
+  WHERE source_file LIKE '%.json' AND json_valid(line) AND json_type(line::JSON) = 'OBJECT'
+),
+fields AS (SELECT e.key AS column_name, e.type AS t FROM objs, json_each(objs.j) AS e),
+kinds AS (
+  SELECT column_name,
+    list_distinct(list(CASE WHEN t IN ('BIGINT', 'UBIGINT') THEN 'int' WHEN t = 'DOUBLE' THEN 'frac'
+                            WHEN t = 'BOOLEAN' THEN 'bool' WHEN t = 'VARCHAR' THEN 'text' ELSE 'nested' END)
+                  FILTER (WHERE t <> 'NULL')) AS ks
+  FROM fields GROUP BY column_name
+)
+SELECT column_name,
+  CASE WHEN coalesce(len(ks), 0) = 0 THEN 'string'
+       WHEN list_sort(ks) = ['int'] THEN 'bigint'
+       WHEN list_has_all(['frac', 'int'], ks) THEN 'double'
+       WHEN ks = ['bool'] THEN 'boolean'
+       ELSE 'string' END AS data_type
+FROM kinds"""
+
+REFERENCE_SQL["catalog_raw_schema"] = CATALOG_RAW_SCHEMA_SQL
