@@ -294,16 +294,19 @@ daily AS (
   SELECT store_id, date AS sale_date, {MONEY_SQL} AS revenue FROM clean WHERE date IS NOT NULL GROUP BY ALL
 ),
 stats AS (
-  SELECT *, avg(CAST(revenue AS DOUBLE)) OVER (PARTITION BY store_id) AS mean,
-         stddev_pop(CAST(revenue AS DOUBLE)) OVER (PARTITION BY store_id) AS sd,
-         CAST(revenue * 100 AS HUGEINT) AS cents,
+  SELECT *, CAST(revenue * 100 AS HUGEINT) AS cents,
          count(*) OVER (PARTITION BY store_id)::HUGEINT AS n,
          sum(CAST(revenue * 100 AS HUGEINT)) OVER (PARTITION BY store_id) AS s,
          sum(CAST(revenue * 100 AS HUGEINT) * CAST(revenue * 100 AS HUGEINT)) OVER (PARTITION BY store_id) AS q
   FROM daily
+),
+moments AS (
+  SELECT *, CAST(s AS DOUBLE) / (CAST(n AS DOUBLE) * 100.0) AS mean,
+         sqrt(CAST(n * q - s * s AS DOUBLE) / (CAST(n AS DOUBLE) * CAST(n AS DOUBLE) * 10000.0)) AS sd
+  FROM stats
 )
 SELECT store_id, sale_date, revenue, mean, sd, (CAST(revenue AS DOUBLE) - mean) / sd AS z
-FROM stats WHERE n * q - s * s > 0 AND (n * cents - s) * (n * cents - s) > 9 * (n * q - s * s)"""
+FROM moments WHERE n * q - s * s > 0 AND (n * cents - s) * (n * cents - s) > 9 * (n * q - s * s)"""
 
 DIM_ATTRIBUTE_CONFLICTS_SQL = _CLEAN + """,
 entries AS (

@@ -172,7 +172,6 @@ def store_revenue_outliers(daily: DataFrame, threshold: int = 3) -> DataFrame:
     boundary.  mean, sd and z are reported as doubles.
     """
     by_store = Window.partitionBy("store_id")
-    rev = F.col("revenue").cast("double")
     cents = (F.col("revenue") * 100).cast("decimal(38,0)")
     n = F.count("*").over(by_store).cast("decimal(38,0)")
     total = F.sum(cents).over(by_store)
@@ -181,12 +180,21 @@ def store_revenue_outliers(daily: DataFrame, threshold: int = 3) -> DataFrame:
         "store_id",
         "sale_date",
         "revenue",
-        F.avg(rev).over(by_store).alias("mean"),
-        F.stddev_pop(rev).over(by_store).alias("sd"),
+        n.alias("n"),
+        total.alias("total"),
         (n * cents - total).alias("dev"),
         (n * squares - total * total).alias("spread"),
     )
     k2 = F.lit(int(threshold) ** 2).cast("decimal(38,0)")
     outlier = (F.col("spread") > 0) & (F.col("dev") * F.col("dev") > k2 * F.col("spread"))
+    # mean and sd come from the exact sums, so they do not depend on the
+    # order in which rows were added up.
+    nd = F.col("n").cast("double")
+    mean = F.col("total").cast("double") / (nd * F.lit(100.0))
+    sd = F.sqrt(F.col("spread").cast("double") / (nd * nd * F.lit(10000.0)))
     z = (F.col("revenue").cast("double") - F.col("mean")) / F.col("sd")
-    return stats.where(outlier).select("store_id", "sale_date", "revenue", "mean", "sd", z.alias("z"))
+    return (
+        stats.where(outlier)
+        .select("store_id", "sale_date", "revenue", mean.alias("mean"), sd.alias("sd"))
+        .select("store_id", "sale_date", "revenue", "mean", "sd", z.alias("z"))
+    )
