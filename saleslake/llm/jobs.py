@@ -3,11 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saleslake.llm import near_duplicates as near
+from saleslake.llm import similar_vectors as vectors
+from saleslake.llm.repeated_passages import remove_repeated_passages
 from saleslake.llm.tables import documents
+from saleslake.sources.tables import read_table
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's near-duplicate group at similarity 0.85, and whether it is the one to keep."""
     return near.near_duplicates(documents(spark, root))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's word counts and the digest of what is left without repeated passages."""
+    kept = remove_repeated_passages(documents(spark, root))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding's number of links at cosine 0.9 and its group."""
+    return vectors.similar_vectors(read_table(spark, root, "embeddings"))
