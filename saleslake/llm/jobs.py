@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.llm import near_duplicates as near
 from saleslake.llm import similar_vectors as vectors
+from saleslake.llm.packing import pack
 from saleslake.llm.repeated_passages import remove_repeated_passages
 from saleslake.llm.tables import documents
 from saleslake.sources.tables import read_table
@@ -26,3 +29,14 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Each embedding's number of links at cosine 0.9 and its group."""
     return vectors.similar_vectors(read_table(spark, root, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    pieces = pack(documents(spark, root), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
