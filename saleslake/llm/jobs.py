@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from saleslake.llm import near_duplicates as near
 from saleslake.llm import similar_vectors as vectors
+from saleslake.llm.fingerprints import edit_resistance
 from saleslake.llm.packing import pack
+from saleslake.llm.personal_data import BASE_KINDS, find_personal_data, span_list
 from saleslake.llm.repeated_passages import remove_repeated_passages
 from saleslake.llm.tables import documents
 from saleslake.sources.tables import read_table
@@ -40,3 +42,30 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's personal data: counts of the main kinds, and all spans."""
+    found = find_personal_data(documents(spark, root))
+    spans = F.col("personal_data")
+    kinds = [kind.name for kind in BASE_KINDS]
+    count = lambda name: F.size(F.filter(spans, lambda s: s["kind"] == name)).cast("long")
+    return found.select(
+        "doc_id",
+        *(count(name).alias(f"n_{name}") for name in kinds),
+        F.sha2(span_list(F.filter(spans, lambda s: s["kind"].isin(kinds))), 256).alias("base_sha256"),
+        span_list(spans).alias("spans"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's fingerprint, and how far it survives an edit of the last third."""
+    return edit_resistance(documents(spark, root)).select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+    )
