@@ -12,8 +12,10 @@ from saleslake.llm import similar_vectors as vectors
 from saleslake.llm.fingerprints import edit_resistance
 from saleslake.llm.packing import pack
 from saleslake.llm.personal_data import BASE_KINDS, find_personal_data, span_list
+from saleslake.llm.quality import score_quality
 from saleslake.llm.repeated_passages import remove_repeated_passages
 from saleslake.llm.tables import documents
+from saleslake.llm.toxicity import score_toxicity
 from saleslake.sources.tables import read_table
 
 
@@ -69,3 +71,31 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's quality score, learnt from two thirds of the labels.
+
+    A third of the documents, by a hash of the id, is held out to judge the scores.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = score_quality(documents(spark, root), read_table(spark, root, "labels"), ~held_out)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
+    )
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's probability of being junk and of being toxic, and the verdict on toxicity.
+
+    Junk comes first in the chain: strings of symbols and repeated words can
+    resemble abuse, and the second classifier learns to discount them.
+    """
+    labels = read_table(spark, root, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    scores = score_toxicity(documents(spark, root), labels, ("junk", "toxic"))
+    return scores.select(
+        "doc_id",
+        F.col("junk").alias("junk_probability"),
+        F.col("toxic").alias("toxic_probability"),
+        (F.col("toxic") >= 0.5).alias("toxic"),
+    )
