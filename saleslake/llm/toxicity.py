@@ -27,8 +27,10 @@ from saleslake.llm.words import Words, mix, split_words, text_slices
 
 #: Most labelled rows that the chain is fitted on.
 SAMPLE_ROWS = 8_000
-SELECTED = 2_000
+SELECTED = 1_000
 FOLDS = 3
+PENALTY = 1e-6
+STEPS = 500
 BITS = 20
 
 
@@ -41,9 +43,15 @@ def _features_of_words(words: Words) -> np.ndarray:
     return (mix(out) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def _scale(n_words: np.ndarray) -> np.ndarray:
-    """What a single occurrence counts in a text of so many words."""
-    return 1 / np.sqrt(np.maximum(n_words, 1))
+def _vocabulary(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct words: the text and the word's code.
+
+    A few toxic words make a text toxic however long it is, so a word counts once
+    and not in proportion to the length.
+    """
+    size = max(len(words.distinct), 1)
+    doc = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
+    return np.divmod(np.unique(doc * size + words.codes), size)
 
 
 @dataclass(frozen=True)
@@ -69,8 +77,8 @@ class Chain:
         return out
 
 
-def fit_chain(rows: list[np.ndarray], sizes: np.ndarray, targets: np.ndarray, categories: tuple[str, ...]) -> Chain:
-    """Fit the chain to texts given as hashed features with repeats, and their numbers of words."""
+def fit_chain(rows: list[np.ndarray], targets: np.ndarray, categories: tuple[str, ...]) -> Chain:
+    """Fit the chain to texts given as the hashed features of their distinct words."""
     n = len(rows)
     owner = np.repeat(np.arange(n), [len(r) for r in rows])
     flat = np.concatenate(rows)
@@ -87,15 +95,14 @@ def fit_chain(rows: list[np.ndarray], sizes: np.ndarray, targets: np.ndarray, ca
     x = np.zeros((n, len(chosen)), np.float32)
     kept = place[flat] >= 0
     np.add.at(x, (owner[kept], place[flat[kept]]), 1)
-    x *= _scale(sizes)[:, None].astype(np.float32)
 
     fold, earlier, weights = np.arange(n) % FOLDS, np.zeros((n, 0), np.float32), []
-    for y in targets.T.astype(np.float32):
+    for step, y in enumerate(targets.T.astype(np.float32), 1):
         inputs = np.column_stack((x, earlier))
-        weights.append(fit_logistic(inputs, y, 1e-5))
+        weights.append(fit_logistic(inputs, y, PENALTY, STEPS, balanced=True))
         unseen = np.zeros(n, np.float32)
-        for k in range(FOLDS):
-            w = fit_logistic(inputs[fold != k], y[fold != k], 1e-5)
+        for k in range(FOLDS if step < len(categories) else 0):
+            w = fit_logistic(inputs[fold != k], y[fold != k], PENALTY, STEPS, balanced=True)
             unseen[fold == k] = sigmoid(inputs[fold == k] @ w[:-1] + w[-1])
         earlier = np.column_stack((earlier, unseen))
     return Chain(categories, chosen, tuple(weights))
@@ -122,8 +129,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ..
         for batch in batches:
             for rows, texts in text_slices(batch):
                 words = split_words(texts)
-                features = _features_of_words(words).astype(np.int32)[words.codes]
-                lists = pa.ListArray.from_arrays(pa.array((words.offsets * 3).astype(np.int32)), pa.array(features.ravel()))
+                doc, code = _vocabulary(words)
+                features = _features_of_words(words).astype(np.int32)[code]
+                ends = np.searchsorted(doc, np.arange(rows.num_rows + 1)) * 3
+                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(features.ravel()))
                 yield pa.record_batch([lists, rows.column(2)], names=["features", "target"])
 
     joined = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "text", F.array(*categories).alias("target"))
@@ -132,7 +141,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ..
     if learnt.num_rows:
         rows = [np.asarray(r.values.to_numpy(), np.int64) for r in learnt.column("features").combine_chunks()]
         targets = np.array(learnt.column("target").to_pylist())
-        chain = fit_chain(rows, np.array([len(r) // 3 for r in rows]), targets, categories)
+        chain = fit_chain(rows, targets, categories)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = chain.tables() if chain else None
@@ -141,11 +150,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ..
                 out = np.zeros((rows.num_rows, len(categories)))
                 if chain:
                     words = split_words(texts)
-                    n = np.diff(words.offsets)
-                    doc = np.repeat(np.arange(len(n)), n)
+                    doc, code = _vocabulary(words)
                     of_word = tables[:, _features_of_words(words)].sum(axis=2)
-                    sums = np.column_stack([np.bincount(doc, w[words.codes], len(n)) for w in of_word])
-                    out = chain.probabilities(sums * _scale(n)[:, None])
+                    out = chain.probabilities(np.column_stack([np.bincount(doc, w[code], len(out)) for w in of_word]))
                 yield pa.record_batch([rows.column(0), *map(pa.array, out.T)], names=["doc_id", *categories])
 
     return map_batches(docs.select("doc_id", "text"), score, ", ".join(["doc_id long", *(f"`{c}` double" for c in categories)]))
