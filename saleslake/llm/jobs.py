@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 from saleslake.llm import near_duplicates as near
 from saleslake.llm import similar_vectors as vectors
 from saleslake.llm.fingerprints import edit_resistance
+from saleslake.llm.mixing import SAMPLE_ROWS, mixing_rates
 from saleslake.llm.packing import pack
 from saleslake.llm.personal_data import BASE_KINDS, find_personal_data, span_list
 from saleslake.llm.quality import score_quality
 from saleslake.llm.repeated_passages import remove_repeated_passages
 from saleslake.llm.tables import documents
 from saleslake.llm.toxicity import score_toxicity
+from saleslake.llm.url_filter import judge_urls, path_of
 from saleslake.sources.tables import read_table
 
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's near-duplicate group at similarity 0.85, and whether it is the one to keep."""
@@ -99,3 +104,35 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
         F.col("toxic").alias("toxic_probability"),
         (F.col("toxic") >= 0.5).alias("toxic"),
     )
+
+
+def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Text and language of the reviewed documents, at most ``SAMPLE_ROWS`` of them."""
+    reviewed = labels.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+    # No more than SAMPLE_ROWS ids, so every task can hold them.
+    return docs.join(F.broadcast(reviewed), "doc_id").select("text", F.col("lang").alias("domain"))
+
+
+def language_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """How often each document occurs in a mixture with set shares of four languages.
+
+    The language is judged by the text, as the corpus's own column is a claim of
+    its sources; it is learnt from the documents that reviewers have labelled.
+    """
+    docs = documents(spark, root)
+    return mixing_rates(docs, labelled_languages(docs, read_table(spark, root, "labels")), LANGUAGE_WEIGHTS)
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by its form.
+
+    A page's address ends in the id of the document taken from it.  Addresses of
+    documents that reviewers found bad or toxic are what the trees learn to block.
+    """
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(
+        F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")).alias("blocked")
+    )
+    doc_id = F.regexp_extract(path_of(F.col("url")), r"/([0-9]{1,18})(?:[/.]|$)", 1)
+    labelled = pages.withColumn("doc_id", doc_id.try_cast("long"))
+    return judge_urls(pages, labelled.join(labels, "doc_id").select("url", "blocked"), URL_RULES)
