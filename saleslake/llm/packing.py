@@ -30,6 +30,9 @@ from saleslake.llm.words import split_words, text_slices
 
 SENTENCE_PENALTY = 16
 WORD_PENALTY = 256
+#: Sentences of more tokens may be cut after a word, about every so many tokens.
+LONG_SENTENCE = 128
+SPACING = 32
 REMEMBERED_WORDS = 400_000
 
 
@@ -94,13 +97,20 @@ def _tokens(texts: pa.Array, vocabulary: WordTokens, end_id: int) -> tuple[np.nd
     first = np.repeat(stop - length, length)
     within = np.arange(len(first)) - np.repeat(np.cumsum(length) - length, length)
     out[first + within] = pool[np.repeat(starts[words.codes], length) + within] if len(pool) else 0
-    penalty = np.where(ending[words.codes], SENTENCE_PENALTY, WORD_PENALTY) if len(ending) else np.zeros(0, np.int64)
-    cuts = np.concatenate((stop, doc_ends))
-    cost = np.concatenate((penalty, np.zeros(n_docs, np.int64)))
-    order = np.lexsort((cost, cuts))
-    cuts, cost = cuts[order], cost[order]
-    new = np.diff(cuts, prepend=-1) > 0
-    return out, doc_ends, cuts[new], cost[new]
+    sentences = stop[ending[words.codes]] if len(ending) else stop
+    return out, doc_ends, *_fewer_cuts(sentences, doc_ends, stop)
+
+
+def _fewer_cuts(sentences: np.ndarray, docs: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cuts and penalties: ends of documents and sentences, and of some words within long sentences."""
+    main = np.union1d(sentences, docs)
+    gap = np.diff(main, prepend=0)[np.minimum(np.searchsorted(main, words), len(main) - 1)]
+    words = words[gap > LONG_SENTENCE]
+    words = np.setdiff1d(words[np.diff(words // SPACING, prepend=-1) > 0], main)
+    cuts = np.concatenate((main, words))
+    cost = np.where(np.isin(main, docs), 0, SENTENCE_PENALTY)
+    order = np.argsort(cuts)
+    return cuts[order], np.concatenate((cost, np.full(len(words), WORD_PENALTY)))[order]
 
 
 def choose_cuts(cuts: np.ndarray, cost: np.ndarray, length: int) -> list[int]:
