@@ -14,13 +14,14 @@ are powers of two, which need no padding.
 
 from __future__ import annotations
 
-import unicodedata
 from collections import deque
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -33,43 +34,57 @@ WORD_PENALTY = 256
 #: Sentences of more tokens may be cut after a word, about every so many tokens.
 LONG_SENTENCE = 128
 SPACING = 32
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
+#: Latin letters without decomposed accents, perhaps followed by a full stop or comma.
+PLAIN_WORD = "^[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+[.,]?$"
 
 
 class WordTokens:
     """Token ids of single words, remembered across batches.
 
     The tokenizer drops white space and never merges across it, so a text's ids
-    are those of its words in turn.
+    are those of its words in turn.  It also lower-cases, and splits a full stop or
+    comma from the letters before it, so words of plain Latin letters are
+    remembered in lower case and without that sign.
+
+    Word ``k`` has the ids ``pool[start[k]:start[k] + size[k]]``.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
-
-    def of(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word.
-
-        A word of ASCII or Latin-1 letters before a comma or full stop is looked
-        up by its lower-case letters, as the tokenizer lower-cases and splits it
-        there too.
-        """
-        parts = []
-        for word in words:
-            stem, end = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
-            if stem.isalpha() and max(stem) < "Ā" and unicodedata.is_normalized("NFC", stem):
-                parts.append((stem.lower(), end))
-            else:
-                parts.append((word, ""))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.pool = np.zeros(0, np.uint32)
+        self.start = self.size = np.zeros(0, np.int64)
+        self._numbers(["", ".", ","])
+
+    def _numbers(self, words: list[str]) -> np.ndarray:
+        """The number of each word, after encoding the new ones."""
         known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = list({x for pair in parts for x in pair if x and x not in known})
-        for start in range(0, len(new), 10_000):
-            some = new[start : start + 10_000]
-            for word, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[word] = np.array(coded.ids, np.uint32)
-        return [np.concatenate((known[a], known[b])) if b else known[a] for a, b in parts]
+        new = [w for w in words if w not in known]
+        for first in range(0, len(new), 10_000):
+            some = new[first : first + 10_000]
+            ids = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            size = np.fromiter(map(len, ids), np.int64, len(ids))
+            known.update(zip(some, range(len(known), len(known) + len(some))))
+            self.start = np.concatenate((self.start, len(self.pool) + np.cumsum(size) - size))
+            self.size = np.concatenate((self.size, size))
+            self.pool = np.concatenate((self.pool, np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))))
+        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+
+    def of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each word the numbers of its two parts; the second is 0, the empty word, for most."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self._forget()
+        plain = pc.match_substring_regex(words, PLAIN_WORD)
+        stems = pc.if_else(plain, pc.utf8_lower(pc.utf8_rtrim(words, characters=".,")), words).dictionary_encode()
+        first = self._numbers(stems.dictionary.to_pylist())[stems.indices.to_numpy()] if len(words) else np.zeros(0, np.int64)
+        second = np.zeros(len(words), np.int64)
+        for number, sign in ((1, "."), (2, ",")):
+            second[pc.and_(plain, pc.ends_with(words, sign)).to_numpy(zero_copy_only=False)] = number
+        return first, second
 
 
 @cache
@@ -81,23 +96,24 @@ def word_tokens(path: str) -> WordTokens:
 def _tokens(texts: pa.Array, vocabulary: WordTokens, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Ids of the texts, where each document ends, and the possible cuts with their penalties."""
     words = split_words(texts)
-    ids = vocabulary.of(words.distinct)
-    sizes = np.array([len(x) for x in ids], np.int64)
-    starts = np.cumsum(sizes) - sizes
-    pool = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
-    ending = np.array([w[-1] in ".!?" for w in words.distinct], bool)
+    distinct = pa.array(words.distinct, pa.string())
+    one, two = vocabulary.of(distinct)
+    ending = pc.match_substring_regex(distinct, "[.!?]$").to_numpy(zero_copy_only=False)
 
     n_docs = len(words.offsets) - 1
-    length = sizes[words.codes] if len(sizes) else np.zeros(0, np.int64)
+    length = (vocabulary.size[one] + vocabulary.size[two])[words.codes]
     doc = np.repeat(np.arange(n_docs), np.diff(words.offsets))
     stop = np.cumsum(length) + doc  # each earlier document added its end id
     counts = np.bincount(doc, length, minlength=n_docs).astype(np.int64) + 1
     doc_ends = np.cumsum(counts)
     out = np.full(int(doc_ends[-1]), end_id, np.uint32)
-    first = np.repeat(stop - length, length)
-    within = np.arange(len(first)) - np.repeat(np.cumsum(length) - length, length)
-    out[first + within] = pool[np.repeat(starts[words.codes], length) + within] if len(pool) else 0
-    sentences = stop[ending[words.codes]] if len(ending) else stop
+    # Place the ids of all first parts, then those of the second parts behind them.
+    for part, before in ((one, np.zeros_like(one)), (two, vocabulary.size[one])):
+        size = vocabulary.size[part][words.codes]
+        within = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
+        place = np.repeat(stop - length + before[words.codes], size) + within
+        out[place] = vocabulary.pool[np.repeat(vocabulary.start[part][words.codes], size) + within]
+    sentences = stop[ending[words.codes]]
     return out, doc_ends, *_fewer_cuts(sentences, doc_ends, stop)
 
 
