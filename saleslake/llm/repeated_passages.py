@@ -35,6 +35,8 @@ WINDOW = 50
 KMER = 10
 BASE = 0xD1342543DE82EF95
 OTHER_BASE = 0x2545F4914F6CDD1D
+#: Text handled at once; each of its words takes some two hundred bytes here.
+SLICE_BYTES = 1 << 20
 ROW_KEY = ["doc_id", "text_key"]
 
 
@@ -79,7 +81,7 @@ def _stretches(hashes: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np
 def _list_stretches(docs: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in text_slices(batch):
+            for rows, texts in text_slices(batch, SLICE_BYTES):
                 words = split_words(texts)
                 doc, anchor, content, first, last = _stretches(word_hashes(words), words.offsets, window)
                 own = rows.take(pa.array(doc))
@@ -103,7 +105,7 @@ def _list_windows(docs: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in text_slices(batch):
+            for rows, texts in text_slices(batch, SLICE_BYTES):
                 words = split_words(texts)
                 hashes = word_hashes(words)
                 a, b = (mix(window_hashes(hashes, window, base)) for base in (BASE, OTHER_BASE))
@@ -126,7 +128,7 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in text_slices(batch):
+            for rows, texts in text_slices(batch, SLICE_BYTES):
                 kept, counts, gone = [], [], []
                 for text, repeats in zip(texts.to_pylist(), rows.column(2).to_pylist()):
                     words = text.encode().split()

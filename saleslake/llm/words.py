@@ -30,14 +30,14 @@ class Words:
     distinct: list[str]
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Cut a batch into slices of about ``SLICE_BYTES`` of text; null texts become empty."""
-    texts = pc.fill_null(batch.column(batch.schema.get_field_index(column)), "")
+def text_slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Cut a batch into slices of about ``size`` bytes of its column ``text``; null texts become empty."""
+    texts = pc.fill_null(batch.column(batch.schema.get_field_index("text")), "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(ends):
         base = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, base + SLICE_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, base + size, side="right")))
         yield batch.slice(start, stop - start), texts.slice(start, stop - start)
         start = stop
 
