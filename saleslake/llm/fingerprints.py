@@ -101,8 +101,10 @@ def edit_resistance(docs: DataFrame) -> DataFrame:
         F.struct("doc_id", "text_key").alias("before"),
         F.floor(F.col("n_chars") / 3).cast("int").alias("wanted"),
     )
+    # Both joins read the same shuffled texts.
+    texts = rows.where("doc_id IS NOT NULL").select("doc_id", "text_key", "text")
     beginnings = (
-        fingerprints(rows.select("doc_id", "text_key", "text").join(beginnings, ["doc_id", "text_key"]))
+        fingerprints(texts.join(beginnings, ["doc_id", "text_key"]))
         .select(
             F.col("before.doc_id").alias("doc_id"),
             F.col("before.text_key").alias("text_key"),
@@ -111,7 +113,8 @@ def edit_resistance(docs: DataFrame) -> DataFrame:
         )
         .dropDuplicates(["doc_id", "text_key"])
     )
-    both = rows.select("doc_id", "text_key", "text").join(beginnings, ["doc_id", "text_key"], "left")
+    alone = rows.where("doc_id IS NULL").select("doc_id", "text_key", "text")
+    both = texts.join(beginnings, ["doc_id", "text_key"], "left").unionByName(alone, allowMissingColumns=True)
     n = F.length("text")
     edited = F.when(
         F.col("next_fingerprint").isNotNull(),
