@@ -84,11 +84,11 @@ def _list_stretches(docs: DataFrame, window: int) -> DataFrame:
             for rows, texts in text_slices(batch, SLICE_BYTES):
                 words = split_words(texts)
                 doc, anchor, content, first, last = _stretches(word_hashes(words), words.offsets, window)
-                own = rows.take(pa.array(doc))
+                doc = pa.array(doc)
                 yield pa.record_batch(
                     [
-                        own.column(0),
-                        own.column(2),
+                        rows.column(0).take(doc),
+                        rows.column(2).take(doc),
                         int64(anchor),
                         int64(content),
                         pa.array(first.astype(np.int32)),
@@ -113,10 +113,9 @@ def _list_windows(docs: DataFrame, window: int) -> DataFrame:
                 doc = np.repeat(np.arange(len(asked)), [sum(z - y + 1 for y, z in own) for own in asked])
                 ranges = [np.arange(y, z + 1) for own in asked for y, z in own]
                 at = np.concatenate(ranges) if ranges else np.zeros(0, np.int64)
-                own = rows.take(pa.array(doc))
-                place = words.offsets[doc] + at
+                place, doc = words.offsets[doc] + at, pa.array(doc)
                 yield pa.record_batch(
-                    [own.column(0), own.column(2), int64(a[place]), int64(b[place]), pa.array(at.astype(np.int32))],
+                    [rows.column(0).take(doc), rows.column(2).take(doc), int64(a[place]), int64(b[place]), pa.array(at.astype(np.int32))],
                     names=["doc_id", "text_key", "a", "b", "at"],
                 )
 
