@@ -18,13 +18,14 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.llm.tables import stored
+from saleslake.session import new_run_dir
 
 #: Most labelled rows that the classifier is fitted on.
 SAMPLE_ROWS = 5_000
@@ -58,10 +59,20 @@ def learn_domains(labelled: DataFrame, domains: list[str]) -> Domains:
     index = F.array_position(F.array(*map(F.lit, names)), F.col("domain")) - 1
     hashing = HashingTF(numFeatures=FEATURES, inputCol="_words", outputCol="_counts")
     model = LogisticRegression(
-        featuresCol="_counts", labelCol="_label", probabilityCol="_probability", maxIter=20, regParam=0.001, family="multinomial"
+        featuresCol="_counts",
+        labelCol="_label",
+        probabilityCol="_probability",
+        maxIter=50,
+        regParam=0.001,
+        standardization=False,  # else rare words, which tell little, would count most
+        family="multinomial",
     )
     fitted = model.fit(hashing.transform(sample.withColumn("_label", index.cast("double"))))
-    return Domains(names, PipelineModel([hashing, fitted.setPredictionCol("").setRawPredictionCol("")]))
+    # A stored model leaves the training data behind, which a fitted one would send along with each task.
+    path = new_run_dir(sample.sparkSession, "domain_model")
+    fitted.save(path)
+    stored_model = LogisticRegressionModel.load(path).setPredictionCol("").setRawPredictionCol("")
+    return Domains(names, PipelineModel([hashing, stored_model]))
 
 
 def with_membership(docs: DataFrame, domains: Domains) -> DataFrame:

@@ -90,17 +90,23 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str]) ->
     """
     known = labelled.where("blocked IS NOT NULL").select("url", F.col("blocked").cast("double").alias("blocked"))
     known = stored(_with_suffix(known), "labelled_urls")
-    mean, low, high = known.agg(F.avg("blocked"), F.min("blocked"), F.max("blocked")).first()
-    # Ten imagined addresses with the overall share keep rare suffixes from standing out.
-    suffixes = known.groupBy("suffix").agg(
-        ((F.sum("blocked") + 10 * (mean or 0.0)) / (F.count("*") + 10)).alias("f_suffix")
-    )
+    # One half of the labels tells how suffixes do and the other teaches the trees, so no label is used on itself.
+    half = F.pmod(F.xxhash64("url"), F.lit(2))
+    suffixes = known.where(half == 0).groupBy("suffix").agg(F.sum("blocked").alias("bad"), F.count("*").alias("n"))
+    taught = known.where(half == 1)
+    mean, low, high = taught.agg(F.avg("blocked"), F.min("blocked"), F.max("blocked")).first()
+
+    def share(bad: Column, n: Column) -> Column:
+        """Share of bad addresses, with ten imagined ones so that rare suffixes do not stand out."""
+        return (F.coalesce(bad, F.lit(0.0)) + 10 * (mean or 0.0)) / (F.coalesce(n, F.lit(0)) + 10)
+
     judged = _with_suffix(pages.select("page_id", "url")).join(suffixes, "suffix", "left")
-    judged = _features(judged.fillna({"f_suffix": mean or 0.0}))
+    judged = _features(judged.withColumn("f_suffix", share(F.col("bad"), F.col("n"))))
     if low == high:
         probability = F.lit(float(low or 0.0))
     else:
-        sample = _features(known.orderBy(F.xxhash64("url"), "blocked").limit(SAMPLE_ROWS).join(suffixes, "suffix"))
+        sample = taught.orderBy(F.xxhash64("url"), "blocked").limit(SAMPLE_ROWS).join(suffixes, "suffix", "left")
+        sample = _features(sample.withColumn("f_suffix", share(F.col("bad"), F.col("n"))))
         columns = [c for c in sample.columns if c.startswith("f_")]
         assemble = VectorAssembler(inputCols=columns, outputCol="features")
         trees = GBTClassifier(labelCol="blocked", maxIter=10, maxDepth=4, seed=1)
