@@ -30,8 +30,14 @@ ACCEPTED_RAW_PATTERN = "^(" + "|".join(NON_FINITE_TEXTS) + "|-?[0-9].*)$"
 
 
 def is_json_object(line: Column) -> Column:
-    """True when the line is one JSON object; false for any other text."""
-    return F.json_object_keys(line).isNotNull()
+    """True when the line is one JSON object; false for any other text.
+
+    The readers behind ``from_json`` stop at the end of the first object and
+    take single quotes.  As the only element of an array, a line must end with its
+    object, and the strict parser takes double quotes only.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(line).isNotNull() & alone & F.try_parse_json(line).isNotNull(), F.lit(False))
 
 
 def guard_non_finite(line: Column, value: Column, field: str) -> Column:

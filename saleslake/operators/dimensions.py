@@ -76,43 +76,37 @@ def merge_customer_days(
 ) -> DataFrame:
     """Upsert daily customer rows into the persistent customer table by key.
 
-    A day newer than everything merged so far updates a key's name (even to
-    null), its last day and day count, and inserts new keys.  Days already
-    merged are skipped, so merging a day again changes nothing, and merging
-    several days at once equals merging them one by one, oldest first.  The
-    result is written to ``target_dir``, leaving ``previous_dir`` intact.
+    The newest day that a key occurs on gives its name, even a null one.  The
+    table remembers the days merged for each key, so merging a day again changes
+    nothing, a customer who arrives late on a merged day is still added, and any
+    order of merging gives the same table.  The result is written to
+    ``target_dir``, leaving ``previous_dir`` intact.
     """
+    result = days.groupBy("customer_id").agg(
+        F.max(F.struct("day", "customer_name")).alias("latest"), F.collect_set("day").alias("merged_days")
+    )
     if previous_dir is not None and path_exists(spark, previous_dir):
-        current = spark.read.parquet(previous_dir)
-        merged_through = current.agg(F.max("last_day").alias("d")).first()["d"]
-        fresh = days if merged_through is None else days.where(F.col("day") > F.lit(merged_through))
-    else:
-        current = None
-        fresh = days
-    update = fresh.groupBy("customer_id").agg(
-        F.max(F.struct("day", "customer_name")).alias("latest"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-        F.count("*").alias("n_days"),
-    ).select(
+        current = spark.read.parquet(previous_dir).select(
+            "customer_id",
+            F.struct(F.col("last_day").alias("day"), "customer_name").alias("old"),
+            F.col("merged_days").alias("old_days"),
+        )
+        renewed = F.col("old").isNull() | (F.col("latest.day") >= F.col("old.day"))
+        result = result.join(current, "customer_id", "full_outer").select(
+            "customer_id",
+            F.when(renewed, F.col("latest")).otherwise(F.col("old")).alias("latest"),
+            F.when(F.col("old_days").isNull(), F.col("merged_days"))
+            .when(F.col("merged_days").isNull(), F.col("old_days"))
+            .otherwise(F.array_union("merged_days", "old_days"))
+            .alias("merged_days"),
+        )
+    result = result.select(
         "customer_id",
         F.col("latest.customer_name").alias("customer_name"),
-        "first_day",
-        "last_day",
-        "n_days",
+        F.array_min("merged_days").alias("first_day"),
+        F.col("latest.day").alias("last_day"),
+        F.size("merged_days").cast("bigint").alias("n_days"),
+        "merged_days",
     )
-    if current is None:
-        result = update
-    else:
-        u, c = update.alias("u"), current.alias("c")
-        result = u.join(c, "customer_id", "full_outer").select(
-            "customer_id",
-            F.when(F.col("u.last_day").isNotNull(), F.col("u.customer_name"))
-            .otherwise(F.col("c.customer_name"))
-            .alias("customer_name"),
-            F.coalesce(F.col("c.first_day"), F.col("u.first_day")).alias("first_day"),
-            F.coalesce(F.col("u.last_day"), F.col("c.last_day")).alias("last_day"),
-            (F.coalesce(F.col("c.n_days"), F.lit(0)) + F.coalesce(F.col("u.n_days"), F.lit(0))).cast("bigint").alias("n_days"),
-        )
     result.write.mode("overwrite").parquet(target_dir)
-    return spark.read.parquet(target_dir)
+    return spark.read.parquet(target_dir).drop("merged_days")

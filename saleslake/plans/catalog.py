@@ -14,9 +14,13 @@ exponent, with or without integers, give ``double``; only booleans give
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslake.functions.json_lines import is_json_object
+
 
 def _kind(variant_type):
     t = variant_type
@@ -33,7 +37,8 @@ def _kind(variant_type):
 def infer_schema(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """``(column_name, data_type)`` for every top-level field of the object lines."""
     objects = (
-        lines.select(F.try_parse_json("line").alias("v"))
+        lines.where(is_json_object(F.col("line")))
+        .select(F.try_parse_json("line").alias("v"))
         .where(F.schema_of_variant("v").startswith("OBJECT"))
     )
     fields = objects.lateralJoin(spark.tvf.variant_explode(F.col("v").outer())).select(
@@ -59,15 +64,12 @@ def register_raw_table(
 ) -> None:
     """Create or refresh an external JSON table over the raw prefix.
 
-    The catalog resolves names case-insensitively, so among fields whose
-    names differ only in case the first (by name order) is registered.
+    The catalog resolves names case-insensitively and so cannot hold fields
+    whose names differ only in case; those are an error.
     """
-    seen: set[str] = set()
-    cols = []
-    for name, dtype in sorted(schema_rows):
-        if name.lower() in seen:
-            continue
-        seen.add(name.lower())
-        cols.append(f"`{name.replace('`', '``')}` {dtype}")
+    names = Counter(name.lower() for name, _ in schema_rows)
+    if clashing := sorted(name for name, _ in schema_rows if names[name.lower()] > 1):
+        raise ValueError(f"fields differ only in case: {', '.join(clashing)}")
+    cols = [f"`{name.replace('`', '``')}` {dtype}" for name, dtype in sorted(schema_rows)]
     spark.sql(f"DROP TABLE IF EXISTS `{table}`")
     spark.sql(f"CREATE TABLE `{table}` ({', '.join(cols)}) USING json LOCATION '{location}'")

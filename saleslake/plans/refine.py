@@ -23,7 +23,8 @@ from saleslake.operators.clean import clean, dedup_exact
 from saleslake.schemas import PARTITION_COLUMNS, RECORD_FIELDS
 from saleslake.sinks.silver import append_by_day, replace_batches
 from saleslake.sources.raw import parse_raw_lines
-from saleslake.sources.silver import silver_batches
+from saleslake.session import path_exists
+from saleslake.sources.silver import read_silver
 
 
 def stamp(df: DataFrame, at: Column) -> DataFrame:
@@ -76,19 +77,17 @@ class StageCounts:
         return int(self.observations[name].get["n"])
 
 
-def new_batch_files(spark, lines: DataFrame, silver_path: str) -> list[str]:
-    """Files of batches not yet in Silver.
+def changed_batches(arrived: DataFrame, silver_path: str) -> DataFrame:
+    """Batches of ``arrived`` that Silver lacks or holds from another arrival.
 
-    Batches already written are found by listing Silver's partition folders;
-    the comparison with the raw file list is a distributed anti-join, and only
-    the new files come back to the driver.
+    A part file that lands later, or an upload that replaces an earlier one,
+    moves its batch's arrival and so makes the batch due again.
     """
-    done = silver_batches(spark, silver_path)
-    files = batch_files(lines)
-    if done:
-        written = spark.createDataFrame([(b,) for b in done], "batch string")
-        files = files.join(written, "batch", "left_anti")
-    return [r["source_file"] for r in files.select("source_file").collect()]
+    spark = arrived.sparkSession
+    if not path_exists(spark, silver_path):
+        return arrived.select("batch")
+    held = read_silver(spark, silver_path).select("batch", F.col("ingested_at").alias("arrived_at")).distinct()
+    return arrived.join(held, ["batch", "arrived_at"], "left_anti").select("batch")
 
 
 def refine_every_batch(
@@ -100,17 +99,15 @@ def refine_every_batch(
 ) -> None:
     """Clean every batch into Silver, partitioned by ingestion day and batch.
 
-    With ``only_new`` the batches already in Silver are skipped and the new
-    batches' file paths are pushed into the scan, so a daily run reads only
-    what landed since the last one; a run that stopped part-way is finished
-    by running it again.  Without it every batch is rewritten in place.
+    With ``only_new`` only batches whose latest arrival is not the one in Silver
+    are cleaned again; a run that stopped part-way is finished by running it
+    again.  Without it every batch is rewritten in place.
     """
     counts = counts or StageCounts()
     if only_new:
-        fresh = new_batch_files(lines.sparkSession, lines, silver_path)
-        if not fresh:
-            return
-        lines = lines.where(F.col("source_file").isin(fresh))
+        due = changed_batches(batch_arrivals(lines, arrivals), silver_path)
+        files = batch_files(lines).join(due, "batch", "left_semi").select("source_file")
+        lines = lines.join(files, "source_file", "left_semi")
     parsed = counts.watch(parse_raw_lines(lines), "parsed_rows")
     deduped = counts.watch(dedup_exact(parsed), "deduplicated_rows")
     cleaned = counts.watch(clean(deduped), "clean_rows")

@@ -102,3 +102,25 @@ def test_incremental_refine_adds_only_new_batches(spark, sf001):
     assert set(silver_batches(spark, part)) - before == {b for b in silver_batches(spark, full)} - before
     key = lambda df: sorted(map(str, df.collect()))
     assert key(read_silver(spark, part)) == key(read_silver(spark, full))
+
+
+def test_incremental_refine_reads_a_part_that_lands_later(spark):
+    import datetime as dt
+
+    from saleslake.plans.refine import refine_every_batch
+    from saleslake.sources.silver import read_silver
+
+    # Two made-up sales in two parts of one batch.
+    sale = '{"transaction_id":"%s","date":"2025-10-01","store_id":"S1","product_id":"P1","customer_id":"C1","quantity_sold":1,"unit_price":2.5}'
+    names = [f"raw/sales/sales_20251001_120000/part-0000{k}.json" for k in (1, 2)]
+    lines = spark.createDataFrame([(n, 1, sale % n[-6]) for n in names], "source_file string, line_no long, line string")
+    at = dt.datetime(2025, 10, 1, 12, 5)
+    notices = spark.createDataFrame(
+        [(n, at + dt.timedelta(minutes=k)) for k, n in enumerate(names)], "object_path string, arrived_at timestamp"
+    )
+    path = new_run_dir(spark, "silver_late_part") + "/sales"
+    early = lambda df, c: df.where(F.col(c) == names[0])
+    refine_every_batch(early(lines, "source_file"), early(notices, "object_path"), path, only_new=True)
+    assert read_silver(spark, path).count() == 1
+    refine_every_batch(lines, notices, path, only_new=True)
+    assert read_silver(spark, path).count() == 2

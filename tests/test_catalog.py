@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from saleslake.plans.catalog import infer_schema, register_raw_table
 from saleslake.session import new_run_dir
 
@@ -70,9 +72,11 @@ def test_inferred_types_match_the_rules(spark):
 
 
 def test_catalog_table_is_registered(spark):
-    rows = [("a", "bigint"), ("A", "string"), ("b", "string")]
+    rows = [("a", "bigint"), ("b", "string")]
     register_raw_table(spark, rows, new_run_dir(spark, "raw_prefix"), table="raw_sales_test")
     cols = {f.name: f.dataType.simpleString() for f in spark.table("raw_sales_test").schema.fields}
-    assert cols == {"A": "string", "b": "string"}
+    assert cols == {"a": "bigint", "b": "string"}
+    with pytest.raises(ValueError, match="differ only in case: A, a"):
+        register_raw_table(spark, [*rows, ("A", "string")], new_run_dir(spark, "raw_prefix"), table="raw_sales_test")
     register_raw_table(spark, [("a", "bigint")], new_run_dir(spark, "raw_prefix"), table="raw_sales_test")
     assert [f.name for f in spark.table("raw_sales_test").schema.fields] == ["a"]

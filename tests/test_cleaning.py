@@ -142,3 +142,14 @@ def test_malformed_lines_are_quarantined_with_location(spark):
     bad = malformed_lines(lines_frame(spark, case_lines())).collect()
     assert sorted(r["line"] for r in bad) == sorted([json.dumps(BASE)[:40], "null", "[1, 2]"])
     assert all(r["source_file"] == BATCH_FILE for r in bad)
+
+
+def test_only_a_single_json_object_is_a_record(spark):
+    from saleslake.functions.json_lines import is_json_object
+
+    # Made-up lines, most of them deliberately broken.
+    lines = {'{"a": 1}': True, ' {"a": {"b": []}} ': True, '{"a": 1} text': False, '{"a": 1}{"a": 2}': False}
+    lines |= {"{'a': 1}": False, '{"a": 1}, {"a": 2}': False, '{"a": ': False, "null": False, "": False, "[{}]": False}
+    df = spark.createDataFrame([(x,) for x in [*lines, None]], "line string")
+    found = {r["line"]: r["ok"] for r in df.select("line", is_json_object(F.col("line")).alias("ok")).collect()}
+    assert found == lines | {None: False}

@@ -36,10 +36,20 @@ def test_customer_merges_are_idempotent_and_equal_one_pass(spark):
     previous = None
     for d in [d1, d2, d2, d3]:
         target = new_run_dir(spark, "cust_day")
-        merge_customer_days(spark, days.where(F.col("day") == d), target, previous_dir=previous)
+        stepwise = merge_customer_days(spark, days.where(F.col("day") == d), target, previous_dir=previous)
         previous = target
-    stepwise = spark.read.parquet(previous)
     assert rows(stepwise) == rows(one_pass)
     got = {r["customer_id"]: r for r in one_pass.collect()}
     assert got["C1"]["customer_name"] is None and got["C1"]["n_days"] == 2
     assert got["C2"]["customer_name"] == "Bob" and got["C2"]["first_day"] == d1
+
+
+def test_customer_who_arrives_late_on_a_merged_day_is_added(spark):
+    d1, d2 = dt.date(2025, 9, 9), dt.date(2025, 9, 30)
+    schema = "day date, customer_id string, customer_name string"
+    target = new_run_dir(spark, "cust_late")
+    merge_customer_days(spark, spark.createDataFrame([(d1, "C1", "Ann"), (d2, "C1", "Anne")], schema), target)
+    late = spark.createDataFrame([(d1, "C1", "Ann"), (d1, "C2", "Bo")], schema)
+    merged = merge_customer_days(spark, late, new_run_dir(spark, "cust_late"), previous_dir=target)
+    got = {r["customer_id"]: (r["customer_name"], r["first_day"], r["last_day"], r["n_days"]) for r in merged.collect()}
+    assert got == {"C1": ("Anne", d1, d2, 2), "C2": ("Bo", d1, d1, 1)}
