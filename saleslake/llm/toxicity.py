@@ -80,10 +80,11 @@ class Chain:
 def fit_chain(rows: list[np.ndarray], targets: np.ndarray, categories: tuple[str, ...]) -> Chain:
     """Fit the chain to texts given as the hashed features of their distinct words."""
     n = len(rows)
-    owner = np.repeat(np.arange(n), [len(r) for r in rows])
+    owner = np.repeat(np.arange(n, dtype=np.int32), [len(r) for r in rows])
     flat = np.concatenate(rows)
-    present = np.unique(owner * (1 << BITS) + flat)
-    has, feature = present >> BITS, present & ((1 << BITS) - 1)
+    present = np.unique(owner.astype(np.int64) << BITS | flat)
+    has, feature = (present >> BITS).astype(np.int32), (present & ((1 << BITS) - 1)).astype(np.int32)
+    del present
     total = np.bincount(feature, minlength=1 << BITS)
     gain = np.zeros(1 << BITS)
     for y in targets.T:
@@ -139,7 +140,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ..
     learnt = map_batches(joined, list_features, "features array<int>, target array<int>").toArrow()
     chain = None
     if learnt.num_rows:
-        rows = [np.asarray(r.values.to_numpy(), np.int64) for r in learnt.column("features").combine_chunks()]
+        rows = [r.values.to_numpy() for r in learnt.column("features").combine_chunks()]
         targets = np.array(learnt.column("target").to_pylist())
         chain = fit_chain(rows, targets, categories)
 
