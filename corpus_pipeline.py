@@ -30,8 +30,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return without_near_duplicates(docs)
+    """Keep the document with the smallest id of each group whose shingle sets overlap by 80 percent or more."""
+    return without_near_duplicates(docs, percent=80)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ How links are found:
 2. The signature is cut into chunks.  By the pigeonhole principle, signatures
    that differ in at most ``2 * chunks - 1`` symbols have a chunk with at most
    one differing symbol.  Enumerating the possible place of that error in each
-   chunk gives keys on which every such pair meets.  With the defaults a pair
-   at similarity 0.85 misses all its keys less than twice in a million.
+   chunk gives keys on which every such pair meets.  There are as many chunks as
+   it takes for a pair at the threshold to miss all its keys less than twice in a
+   million.
 3. Documents that meet are gathered into candidate groups, as connected
    components over each document and the smallest id on its key, so that no
    pairs are listed within a key.
@@ -27,6 +28,7 @@ Equal sets are reduced to one representative before step 4.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,6 +45,15 @@ SHINGLE_WORDS = 5
 SYMBOL_BITS = 16
 BLOCK_DOCUMENTS = 2048
 BLOCK_SHINGLES = 1 << 20
+#: Share of the pairs at the threshold that may miss all their keys.
+MISSED = 2e-6
+
+
+def chunks_needed(percent: int, chunk_size: int) -> int:
+    """The fewest chunks with which pairs at the threshold are missed no more often than ``MISSED``."""
+    same = percent / 100
+    no_key = 1 - same**chunk_size - chunk_size * (1 - same) * same ** (chunk_size - 1)
+    return math.ceil(math.log(MISSED) / math.log(no_key)) if no_key > 0 else 1
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -203,20 +214,20 @@ def links_within(members: DataFrame, percent: int) -> DataFrame:
     return map_batches(dealt, compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, chunks: int = 9, chunk_size: int = 6) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 85, chunks: int | None = None, chunk_size: int = 6) -> DataFrame:
     """Group near-duplicate documents.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
     Documents are linked when ``100 * intersection >= percent * union`` of
-    their shingle sets.  Returns one row per input row: ``doc_id, n_shingles,
-    component_id, kept``.
+    their shingle sets.  ``chunks`` follows from the threshold unless given.
+    Returns one row per input row: ``doc_id, n_shingles, component_id, kept``.
 
     Null and empty texts have no shingles and are linked with nothing.  Rows
     that repeat a ``doc_id`` count as one document.  A row without a ``doc_id``
     is returned with a null ``component_id`` and kept.  An empty table gives an
     empty result.
     """
-    sketches = stored(sketch(docs, chunks, chunk_size), "sketches")
+    sketches = stored(sketch(docs, chunks or chunks_needed(percent, chunk_size), chunk_size), "sketches")
     filled = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
 
     identity = ["n_shingles", "set_a", "set_b"]

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from saleslake.llm.components import connected_components
 from saleslake.llm.fingerprints import edit_resistance
 from saleslake.llm.mixing import mixing_rates
-from saleslake.llm.near_duplicates import near_duplicates, without_near_duplicates
+from saleslake.llm.near_duplicates import chunks_needed, near_duplicates, without_near_duplicates
 from saleslake.llm.packing import choose_cuts, pack
 from saleslake.llm.personal_data import find_personal_data, mask_personal_data, span_list
 from saleslake.llm.quality import score_quality
@@ -98,6 +99,24 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(docs, rows, empty):
     assert without_near_duplicates(docs).columns == docs.columns
 
 
+def test_the_pipeline_drops_documents_that_overlap_by_80_percent(spark):
+    base = prose(random.Random(12), 100)
+    edited = [*base[:30], "other", *base[31:60], "words", *base[61:]]
+    one, two = shingles(" ".join(base)), shingles(" ".join(edited))
+    assert 0.80 <= len(one & two) / len(one | two) < 0.85
+    pair = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(edited))], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_one_of_each_group(spark, pair, "").collect()] == [1]
+    assert without_near_duplicates(pair).count() == 2
+
+
+def test_pairs_at_any_threshold_meet_on_a_key():
+    for percent in (70, 80, 85, 95, 100):
+        same = percent / 100
+        missed = 1 - same**6 - 6 * (1 - same) * same**5
+        assert missed ** chunks_needed(percent, 6) < 2e-6
+    assert chunks_needed(85, 6) == 9
+
+
 def test_repeated_passages_equal_a_window_by_window_search(docs, rows, empty):
     first, expected = {}, {}
     for i, text, *_ in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
