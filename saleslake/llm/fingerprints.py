@@ -3,15 +3,19 @@
 A text is cut into sections (after blank lines), paragraphs (after line breaks)
 and clauses, without losing a character.  Clauses are hashed, and the hashes of
 each level are hashed into the level above, up to the root.  Equal roots mean
-equal texts; where roots differ, the clause hashes that differ locate the edit.
+equal texts; where roots differ, following the hashes that differ locates the edit.
 
-A fingerprint is the root and the clause hashes in text order, as one string:
-``root:`` and six hexadecimal digits for each clause.  Two stored fingerprints
-can be compared without their texts.
+A fingerprint is the tree in text order, as one string: ``root:`` and the sections
+with ``/`` between them.  A section is its hash, ``=`` and its paragraphs with ``,``
+between them; a paragraph is its hash, ``-`` and the hashes of its clauses.  Below
+the root a hash has six hexadecimal digits.  Two stored fingerprints can be compared
+without their texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,18 +32,85 @@ def merkle_tree(text: Column) -> Column:
     return F.transform(F.split(text, SECTION), lambda s: F.transform(F.split(s, PARAGRAPH), clauses))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def fingerprint(tree: Column) -> Column:
-    """The root over the tree and its clause hashes, as one string."""
-    paragraph = lambda clauses: F.sha2(F.array_join(clauses, ""), 256)
-    section = lambda paragraphs: F.sha2(F.array_join(F.transform(paragraphs, paragraph), ""), 256)
-    root = F.sha2(F.array_join(F.transform(tree, section), ""), 256)
-    leaves = F.transform(F.flatten(F.flatten(tree)), lambda c: F.substring(c, 1, 6))
-    return F.concat(root, F.lit(":"), F.array_join(leaves, ""))
+    """The root over the tree and the hashes below it, as one string."""
+
+    def node(parts: Column, mark: str, between: str) -> Column:
+        """Hash of the parts' hashes, and the parts' text behind its beginning."""
+        digest = F.sha2(F.array_join(parts["hash"], ""), 256)
+        below = F.array_join(parts["text"], between)
+        return _once(digest, lambda h: F.struct(h.alias("hash"), F.concat(F.substring(h, 1, 6), F.lit(mark), below).alias("text")))
+
+    clause = lambda c: F.struct(c.alias("hash"), F.substring(c, 1, 6).alias("text"))
+    paragraph = lambda clauses: _once(F.transform(clauses, clause), lambda parts: node(parts, "-", ""))
+    section = lambda paragraphs: _once(F.transform(paragraphs, paragraph), lambda parts: node(parts, "=", ","))
+    return _once(
+        F.transform(tree, section),
+        lambda parts: F.concat(F.sha2(F.array_join(parts["hash"], ""), 256), F.lit(":"), F.array_join(parts["text"], "/")),
+    )
+
+
+def _differing(one: Column, other: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use(place, counterpart)`` for each place of ``one`` that differs from ``other``.
+
+    Equal parts at the beginning and at the end are set aside, so that what follows
+    an insertion does not count as changed.  The parts left are compared in order; one
+    without a counterpart has null.
+    """
+
+    def equal_at_start(a: Column, b: Column, most: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), most), lambda k: (k == most) | (F.get(a, k) != F.get(b, k)))
+        return F.get(places, F.lit(0))
+
+    def after(start: Column) -> Column:
+        most = F.least(F.size(one), F.size(other)) - start
+        return _once(equal_at_start(F.reverse(one), F.reverse(other), most), lambda end: between(start, end))
+
+    def between(start: Column, end: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.size(one)), lambda k: (k >= start) & (k < F.size(one) - end))
+        counterpart = lambda k: F.when(k < F.size(other) - end, F.get(other, k))
+        changed = F.filter(places, lambda k: ~F.get(one, k).eqNullSafe(counterpart(k)))
+        return F.transform(changed, lambda k: use(k, counterpart(k)))
+
+    return _once(equal_at_start(one, other, F.least(F.size(one), F.size(other))), after)
+
+
+def changed_places(one: Column, other: Column) -> Column:
+    """Where the text of fingerprint ``one`` differs from that of ``other``.
+
+    An array of ``section, paragraph, clause``, counted from 0 in the text of ``one``;
+    branches with equal hashes are not entered.  Clauses that only ``other`` has are
+    found with the arguments swapped.  Equal texts give an empty array.  The line
+    breaks that close a section are followed by an empty paragraph, which counts too.
+    """
+    empty = F.lit("")
+    parts = lambda node, mark, between: F.split(F.substring_index(F.coalesce(node, empty), mark, -1), between)
+    clauses = lambda p: F.regexp_extract_all(F.substring_index(F.coalesce(p, empty), "-", -1), F.lit("[0-9a-f]{6}"), F.lit(0))
+
+    def in_section(a: Column, b: Column, s: Column) -> Column:
+        return _once(F.struct(parts(a, "=", ",").alias("a"), parts(b, "=", ",").alias("b")), lambda x: F.flatten(
+            _differing(x["a"], x["b"], lambda p, q: in_paragraph(F.get(x["a"], p), q, s, p))
+        ))
+
+    def in_paragraph(a: Column, b: Column, s: Column, p: Column) -> Column:
+        place = lambda c, _: F.struct(s.alias("section"), p.alias("paragraph"), c.alias("clause"))
+        return _once(F.struct(clauses(a).alias("a"), clauses(b).alias("b")), lambda x: _differing(x["a"], x["b"], place))
+
+    sections = F.struct(parts(one, ":", "/").alias("a"), parts(other, ":", "/").alias("b"))
+    found = _once(sections, lambda x: F.flatten(
+        _differing(x["a"], x["b"], lambda s, t: in_section(F.get(x["a"], s), t, s))
+    ))
+    return F.when(one.isNotNull() & other.isNotNull(), found)
 
 
 def likeness(one: Column, other: Column) -> Column:
     """Share of the clauses of the richer text that the other has too, 1 for equal roots."""
-    leaves = lambda x: F.array_distinct(F.regexp_extract_all(F.substring_index(x, ":", -1), F.lit("[0-9a-f]{6}"), F.lit(0)))
+    leaves = lambda x: F.array_distinct(F.regexp_extract_all(F.substring_index(x, ":", -1), F.lit("[0-9a-f]{6}(?![=-])"), F.lit(0)))
     a, b = leaves(one), leaves(other)
     share = F.size(F.array_intersect(a, b)) / F.greatest(F.size(a), F.size(b))
     return F.when(F.substring_index(one, ":", 1) == F.substring_index(other, ":", 1), 1.0).otherwise(
