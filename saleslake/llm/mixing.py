@@ -14,6 +14,7 @@ shares its tokens out among the domains.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
@@ -33,6 +34,8 @@ FEATURES = 1 << 12
 STEPS = 50
 TOLERANCE = 1e-6
 
+logger = logging.getLogger(__name__)
+
 
 def with_words(docs: DataFrame) -> DataFrame:
     """Add ``_words``: the lower-case words of ``text``; a null or empty text has none."""
@@ -84,13 +87,16 @@ def with_membership(docs: DataFrame, domains: Domains) -> DataFrame:
     return scored.drop("_words", "_counts", "_probability")
 
 
-def rate(steps: list[list[float]]) -> Column:
-    """How often a document should occur, given its ``membership``, after the steps taken so far."""
+def rate(steps: list[list[float]], least: float) -> Column:
+    """How often a document should occur, given its ``membership``, after the steps taken so far.
+
+    No step leads below ``least``.
+    """
     if not steps:
         return F.lit(1.0)
     taken = F.array(*(F.array(*map(F.lit, step)) for step in steps))
     dot = lambda step: reduce(lambda a, b: a + b, (F.col("membership")[k] * step[k] for k in range(len(steps[0]))))
-    return F.aggregate(taken, F.lit(1.0), lambda r, step: F.greatest(F.lit(0.0), r - dot(step)))
+    return F.aggregate(taken, F.lit(1.0), lambda r, step: F.greatest(F.lit(least), r - dot(step)))
 
 
 def fit_rates(members: DataFrame, weights: list[float], total_tokens: float | None = None) -> Column:
@@ -98,7 +104,8 @@ def fit_rates(members: DataFrame, weights: list[float], total_tokens: float | No
 
     ``total_tokens`` is the size of the mixture.  By default it is the smallest at
     which no domain has to give up text, and no rate is below 1, so that documents
-    are repeated rather than lost.
+    are repeated rather than lost.  Documents that belong to several domains can
+    put the targets out of reach; the error that remains is logged as a warning.
     """
     sums = lambda r: [F.sum(F.col("membership")[k] * F.col("tokens") * r) for k in range(len(weights))]
     share = [w / sum(weights) for w in weights]
@@ -106,14 +113,19 @@ def fit_rates(members: DataFrame, weights: list[float], total_tokens: float | No
     steps: list[list[float]] = []
     own = [x or 0.0 for x in members.agg(*sums(F.lit(1.0))).first()]
     total = total_tokens or max(have / want for have, want in zip(own, share) if want > 0)
-    now = own
-    while len(steps) < STEPS and total > 0:
+    now, moved = own, total
+    while total > 0:
         errors = [have - want * total for have, want in zip(now, share)]
-        if max(map(abs, errors)) <= TOLERANCE * total:
+        error = max(map(abs, errors)) / total
+        if error <= TOLERANCE:
+            break
+        if len(steps) == STEPS or moved <= TOLERANCE * total:
+            logger.warning("After %d steps a domain's tokens are off by %.2g of the mixture", len(steps), error)
             break
         steps.append([e / max(o, 1e-9) for e, o in zip(errors, own)])
-        now = members.agg(*sums(rate(steps))).first()
-    return F.greatest(rate(steps), F.lit(least))
+        before, now = now, members.agg(*sums(rate(steps, least))).first()
+        moved = max(abs(a - b) for a, b in zip(now, before))
+    return rate(steps, least)
 
 
 def occurrences(rate: Column, *key: str) -> Column:
