@@ -21,6 +21,8 @@ from saleslake.llm.tables import stored
 
 #: Most labelled addresses that the trees are fitted on.
 SAMPLE_ROWS = 20_000
+#: Parts of the labelled addresses; the others tell how an address's suffix does while the trees are taught.
+FOLDS = 10
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
@@ -89,12 +91,16 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str]) ->
     address without a rule gets the only kind there is, or is allowed.
     """
     known = labelled.where("blocked IS NOT NULL").select("url", F.col("blocked").cast("double").alias("blocked"))
-    known = stored(_with_suffix(known), "labelled_urls")
-    # One half of the labels tells how suffixes do and the other teaches the trees, so no label is used on itself.
-    half = F.pmod(F.xxhash64("url"), F.lit(2))
-    suffixes = known.where(half == 0).groupBy("suffix").agg(F.sum("blocked").alias("bad"), F.count("*").alias("n"))
-    taught = known.where(half == 1)
-    mean, low, high = taught.agg(F.avg("blocked"), F.min("blocked"), F.max("blocked")).first()
+    fold = F.pmod(F.xxhash64("url"), F.lit(FOLDS))
+    known = stored(_with_suffix(known).withColumn("fold", fold), "labelled_urls")
+    by_fold = known.groupBy("suffix", "fold").agg(F.sum("blocked").alias("own_bad"), F.count("*").alias("own_n"))
+    by_fold = stored(by_fold, "url_suffixes")
+    suffixes = by_fold.groupBy("suffix").agg(F.sum("own_bad").alias("bad"), F.sum("own_n").alias("n"))
+    # The trees are taught with what the other folds tell of a suffix, so no label is used on itself.
+    others = by_fold.join(suffixes, "suffix").select(
+        "suffix", "fold", (F.col("bad") - F.col("own_bad")).alias("bad"), (F.col("n") - F.col("own_n")).alias("n")
+    )
+    mean, low, high = known.agg(F.avg("blocked"), F.min("blocked"), F.max("blocked")).first()
 
     def share(bad: Column, n: Column) -> Column:
         """Share of bad addresses, with ten imagined ones so that rare suffixes do not stand out."""
@@ -105,7 +111,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str]) ->
     if low == high:
         probability = F.lit(float(low or 0.0))
     else:
-        sample = taught.orderBy(F.xxhash64("url"), "blocked").limit(SAMPLE_ROWS).join(suffixes, "suffix", "left")
+        sample = known.orderBy(F.xxhash64("url"), "blocked").limit(SAMPLE_ROWS).join(others, ["suffix", "fold"], "left")
         sample = _features(sample.withColumn("f_suffix", share(F.col("bad"), F.col("n"))))
         columns = [c for c in sample.columns if c.startswith("f_")]
         assemble = VectorAssembler(inputCols=columns, outputCol="features")
