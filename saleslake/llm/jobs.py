@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from saleslake.llm import near_duplicates as near
 from saleslake.llm import similar_vectors as vectors
 from saleslake.llm.fingerprints import edit_resistance
+from saleslake.llm.main_text import extract_main_text
 from saleslake.llm.mixing import SAMPLE_ROWS, mixing_rates
 from saleslake.llm.packing import pack
 from saleslake.llm.personal_data import BASE_KINDS, find_personal_data, span_list
+from saleslake.llm.phrases import collocations
 from saleslake.llm.quality import score_quality
 from saleslake.llm.repeated_passages import remove_repeated_passages
 from saleslake.llm.tables import documents
@@ -136,3 +138,14 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     doc_id = F.regexp_extract(path_of(F.col("url")), r"/([0-9]{1,18})(?:[/.]|$)", 1)
     labelled = pages.withColumn("doc_id", doc_id.try_cast("long"))
     return judge_urls(pages, labelled.join(labels, "doc_id").select("url", "blocked"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Each page's main text, without menus, adverts and the like, and its length."""
+    texts = extract_main_text(read_table(spark, root, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together most."""
+    return collocations(documents(spark, root))
