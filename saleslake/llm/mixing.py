@@ -40,7 +40,7 @@ logger = logging.getLogger(__name__)
 def with_words(docs: DataFrame) -> DataFrame:
     """Add ``_words``: the lower-case words of ``text``; a null or empty text has none."""
     words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+")
-    return docs.withColumn("_words", F.when(F.length(F.trim("text")) > 0, words).otherwise(F.array().cast("array<string>")))
+    return docs.withColumn("_words", F.array_remove(words, ""))
 
 
 @dataclass(frozen=True)
@@ -152,10 +152,15 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """The mixture itself: the rows of ``docs``, each as often as its rate asks for."""
+    """The mixture itself: the rows of ``docs``, each as often as its rate asks for.
+
+    Copies of a document are dealt to different places, so that they do not follow one another.
+    Null and empty texts, repeated rows and empty tables are handled as in ``mixing_rates``.
+    """
     domains = learn_domains(labelled, list(targets))
     members = stored(with_membership(docs.select("text"), domains).drop("text"), "memberships")
     rates = fit_rates(members, [targets[d] for d in domains.names])
     kept = with_membership(docs.select("text", F.struct(*docs.columns).alias("_row")), domains)
     times = occurrences(rates, "_row.doc_id")
-    return kept.select("_row", F.explode(F.array_repeat(F.lit(1), times))).select("_row.*")
+    copies = kept.where(times > 0).select("_row", F.explode(F.sequence(F.lit(1), times)).alias("_copy"))
+    return copies.repartition("_row.doc_id", "_copy").select("_row.*")

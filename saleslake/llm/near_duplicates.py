@@ -43,8 +43,8 @@ from saleslake.llm.words import int64, mix, split_words, text_slices, window_has
 
 SHINGLE_WORDS = 5
 SYMBOL_BITS = 16
-BLOCK_DOCUMENTS = 2048
-BLOCK_SHINGLES = 1 << 20
+BLOCK_DOCUMENTS = 1024
+BLOCK_SHINGLES = 1 << 18
 #: Share of the pairs at the threshold that may miss all their keys.
 MISSED = 2e-6
 
@@ -139,7 +139,7 @@ def _linked_groups(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, ri
     at_row, at_col = np.full(len(sets), -1), np.full(len(sets), -1)
     at_row[rows], at_col[cols] = np.arange(len(rows)), np.arange(len(cols))
     common = np.zeros((len(rows), len(cols)), np.float32)
-    width = 4096
+    width = 2048
     for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, (first, first + width))
         who, what = owner[a:b], column[a:b] - first

@@ -34,7 +34,9 @@ WORD_PENALTY = 256
 #: Sentences of more tokens may be cut after a word, about every so many tokens.
 LONG_SENTENCE = 128
 SPACING = 32
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 200_000
+#: Bytes of text that are packed at a time.
+SLICE_BYTES = 2 << 20
 #: Latin letters without decomposed accents, perhaps followed by a full stop or comma.
 PLAIN_WORD = "^[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+[.,]?$"
 
@@ -215,7 +217,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int =
             return batch
 
         for batch in batches:
-            for rows, texts in text_slices(batch):
+            for rows, texts in text_slices(batch, SLICE_BYTES):
                 more, doc_ends, more_cuts, more_cost = _tokens(texts, vocabulary, end_id)
                 base = len(ids)
                 ids = np.concatenate((ids, more))

@@ -55,6 +55,28 @@ class Kind:
 
 LOCAL = "A-Za-z0-9._%+-"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
+#: How many characters an IBAN has in each country, by the ISO 13616 registry.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+IBAN = "|".join(f"(?:{'|'.join(c.split())})(?: ?[A-Z0-9]){{{n - 2}}}" for n, c in IBAN_LENGTHS.items())
+
 BASE_KINDS = (
     Kind(
         "email",
@@ -90,7 +112,7 @@ BASE_KINDS = (
 MORE_KINDS = (
     Kind(
         "iban",
-        "(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+        f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{IBAN})(?![A-Za-z0-9])",
         iban_valid,
         0.8,
         "iban|account|bank",

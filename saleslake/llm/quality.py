@@ -52,7 +52,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
     size = max(len(words.distinct), 1)
     used = np.bincount(np.unique(doc * size + words.codes) // size, minlength=n_docs)
-    pairs = np.unique((doc[1:] * size + words.codes[1:]) * size + words.codes[:-1]) // size // size
+    inside = doc[1:] == doc[:-1]
+    pairs = np.unique(((doc[1:] * size + words.codes[1:]) * size + words.codes[:-1])[inside]) // size // size
     fresh = np.bincount(pairs, minlength=n_docs) / total
     base = [*shares, repeats(1), used / np.sqrt(total) / 10, 1 - np.minimum(fresh, 1), np.log1p(n) / 10]
     base = np.column_stack(base) * (n > 0)[:, None]
@@ -64,31 +65,41 @@ class QualityModel:
     """Weights for a score and the threshold between bad and good."""
 
     weights: np.ndarray
-    threshold: float
+    threshold: float = 0.0
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
         """Scores between 0 and 1; documents at or above 0.5 count as good."""
         return sigmoid(features.astype(float) @ self.weights - self.threshold)
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray) -> QualityModel:
-    """Fit a score to preference pairs of good over bad rows.
+def fit_preferences(features: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Weights of a score, fitted to preference pairs of good over bad rows.
 
-    Without both kinds of rows nothing can be preferred, and every score is 0.5.
+    Without both kinds of rows nothing can be preferred, and all weights are 0.
     """
     better, worse = np.flatnonzero(good), np.flatnonzero(~good)
     if not len(better) or not len(worse):
-        return QualityModel(np.zeros(features.shape[1]), 0.0)
+        return np.zeros(features.shape[1])
     random = np.random.default_rng(17)
     spread = np.maximum(features.std(axis=0), 1e-3)
     pairs = (features[random.choice(better, PAIRS)] - features[random.choice(worse, PAIRS)]) / spread
     preferred = random.random(PAIRS) < 0.5
     weights = fit_logistic(np.where(preferred[:, None], pairs, -pairs), preferred, 1e-4)[:-1] / spread
-    scores = features.astype(float) @ weights
-    # Halfway between the scores on either side of the quantile, where labels agree with the score.
-    in_order = np.sort(scores)
-    at = len(worse)
-    return QualityModel(weights.astype(float), float(in_order[at - 1] + in_order[min(at, len(in_order) - 1)]) / 2)
+    return weights.astype(float)
+
+
+def threshold(labelled: DataFrame, weights: np.ndarray) -> float:
+    """The quantile of the scores of ``features, q`` at the share of bad rows.
+
+    It lies halfway between the scores on either side, where labels agree with the score.
+    """
+    n, bad = labelled.agg(F.count("*"), F.sum((F.col("q") != 1).cast("long"))).first()
+    if not bad or bad == n:
+        return 0.0
+    products = F.zip_with("features", F.array(*map(F.lit, weights.tolist())), lambda x, w: x * w)
+    score = F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
+    places = [(bad - 0.5) / n, (bad + 0.5) / n]
+    return sum(labelled.agg(F.percentile_approx(score, places, 1_000_000)).first()[0]) / 2
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> DataFrame:
@@ -96,9 +107,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
     ``quality`` (1 good, 0 bad); other columns are ignored.  Only labels for
-    which ``learn_from``, a condition on ``doc_id``, holds are used, and of those
-    at most ``SAMPLE_ROWS``, taken in the order of a hash.  Returns ``doc_id,
-    score`` for each input row.
+    which ``learn_from``, a condition on ``doc_id``, holds are used.  The weights
+    are fitted on at most ``SAMPLE_ROWS`` of those, taken in the order of a hash;
+    the threshold comes from all of them.  Returns ``doc_id, score`` for each input row.
 
     Null and empty texts get the score that the labels suggest for empty texts.
     Labels that are null, or contradict each other for a ``doc_id``, are left out.
@@ -114,15 +125,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     measured = stored(map_batches(docs.select("doc_id", "text"), run, "doc_id long, features array<float>"), "measured")
     known = labels.where(learn_from) if learn_from is not None else labels
     known = known.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("q"), F.max("quality").alias("r"))
-    sample = (
-        measured.join(known.where("q = r"), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "features")
-        .limit(SAMPLE_ROWS)
-        .select("features", "q")
-        .toPandas()
-    )
-    features = np.array(sample["features"].tolist(), np.float32)
-    model = fit_preferences(features, sample["q"].to_numpy() == 1) if len(sample) else None
+    labelled = stored(measured.join(known.where("q = r"), "doc_id").select("doc_id", "features", "q"), "labelled_features")
+    in_order = labelled.orderBy(F.xxhash64("doc_id"), "doc_id", "features")
+    sample = in_order.limit(SAMPLE_ROWS).select("features", "q").toPandas()
+    model = None
+    if len(sample):
+        weights = fit_preferences(np.array(sample["features"].tolist(), np.float32), sample["q"].to_numpy() == 1)
+        model = QualityModel(weights, threshold(labelled, weights))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
-from saleslake.llm.mixing import fit_rates
+from saleslake.llm.mixing import fit_rates, mix_documents, with_words
 
 
 def test_rates_are_the_best_with_no_text_lost(spark, caplog):
@@ -21,3 +22,17 @@ def test_rates_are_the_best_with_no_text_lost(spark, caplog):
     assert found[0.9] == 1
     assert found[0.1] == pytest.approx(best, abs=1e-3)
     assert "off by 0.039 of the mixture" in caplog.text
+
+
+def test_only_words_count(spark):
+    texts = [(" a b ", 2), ("\n\n", 0), ("", 0), (None, 0), ("one\ttwo\n three", 3)]
+    for row in with_words(spark.createDataFrame(texts, "text string, n int")).collect():
+        assert len(row["_words"]) == row["n"]
+
+
+def test_copies_are_apart(spark):
+    docs = spark.createDataFrame([(k, f"word{k} " * 20, "x") for k in range(200)], "doc_id long, text string, source string")
+    labelled = docs.select("text", F.lit("x").alias("domain"))
+    mixed = mix_documents(docs.unionByName(docs), labelled, {"x": 1.0})
+    assert mixed.columns == docs.columns and mixed.count() == 400
+    assert mix_documents(docs.where("false"), labelled, {"x": 1.0}).collect() == []
