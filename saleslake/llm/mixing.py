@@ -162,5 +162,6 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     rates = fit_rates(members, [targets[d] for d in domains.names])
     kept = with_membership(docs.select("text", F.struct(*docs.columns).alias("_row")), domains)
     times = occurrences(rates, "_row.doc_id")
-    copies = kept.where(times > 0).select("_row", F.explode(F.sequence(F.lit(1), times)).alias("_copy"))
+    # ``times`` stands here once, as it would be computed again for every mention.
+    copies = kept.select("_row", F.posexplode(F.array_repeat(F.lit(1), times)).alias("_copy", "_one"))
     return copies.repartition("_row.doc_id", "_copy").select("_row.*")
