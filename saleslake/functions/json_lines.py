@@ -55,6 +55,22 @@ def guard_non_finite(line: Column, value: Column, field: str) -> Column:
     return F.when(non_finite, F.when(accepted, value)).otherwise(value)
 
 
+# How a JSON number looks once it has been read as a double and written again, or lost its sign.
+REWRITTEN = r'^(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|"?-?Infinity"?|0)$'
+
+
+def own_number_text(line: Column, value: Column, field: str) -> Column:
+    """A text field's value; where it is a JSON number, its text as it stands in the line.
+
+    ``from_json`` writes ``1.10`` as ``1.1`` and ``1e3`` as ``1000.0``.  Quotes inside a JSON
+    string are escaped, so a bare quoted name before a colon is a field.
+    """
+    found = F.regexp_extract_all(line, F.lit(rf'(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    number = F.btrim(value, F.lit('"')).try_cast("double")
+    own = F.try_element_at(F.filter(found, lambda text: text.try_cast("double") == number), F.lit(-1))
+    return F.when(value.rlike(REWRITTEN), F.coalesce(own, value)).otherwise(value)
+
+
 def record_struct(line: Column) -> Column:
     """The raw record as one struct, or null when the line is not a JSON object.
 
@@ -78,6 +94,8 @@ def parse_record(line: Column) -> Column:
         value = parsed[name]
         if name in ("unit_price", "total_amount"):
             value = guard_non_finite(line, value, name)
+        elif name not in NUMERIC_FIELDS:
+            value = own_number_text(line, value, name)
         fields.append(value.alias(name))
     record = F.struct(*fields)
     empty = F.struct(*[F.lit(None).cast(RAW_SCHEMA[n].dataType).alias(n) for n in RECORD_FIELDS])

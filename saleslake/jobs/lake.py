@@ -17,7 +17,7 @@ from saleslake.operators import dimensions
 from saleslake.operators import star as star_ops
 from saleslake.plans.model import counts_frame, model_latest_day as run_model
 from saleslake.plans.publish import publish_warehouse as run_publish
-from saleslake.plans.refine import StageCounts, refine_every_batch as run_refine_all
+from saleslake.plans.refine import StageCounts, batch_arrivals, batch_files, refine_every_batch as run_refine_all
 from saleslake.plans.refine import refine_latest_batch as run_refine_latest
 from saleslake.schemas import PARTITION_COLUMNS, RECORD_FIELDS, STAR_TABLES
 from saleslake.session import fresh_database, new_run_dir, use_utc
@@ -35,8 +35,28 @@ def build_silver(spark: SparkSession, root: str, counts: StageCounts | None = No
     return path
 
 
+def build_newest_day(spark: SparkSession, root: str) -> str:
+    """Refine only the batches of the newest ingestion day into a new Silver folder; return its path.
+
+    A day whose rows are all rejected is no day of Silver, so the day before it follows then.
+    """
+    use_utc(spark)
+    lines, notices = sales_lines(spark, root), object_arrivals(spark, root)
+    listed = new_run_dir(spark, "batch_days")
+    days = batch_arrivals(lines, notices).select("batch", F.to_date("arrived_at").alias("day"))
+    batch_files(lines).join(days, "batch").write.parquet(listed)
+    files = spark.read.parquet(listed)
+    for (day,) in files.select("day").distinct().orderBy(F.desc("day")).toLocalIterator():
+        path = new_run_dir(spark, "silver_day") + "/sales"
+        of_day = files.where(F.col("day") == day).select("source_file")
+        run_refine_all(lines.join(of_day, "source_file", "left_semi"), notices, path)
+        if not read_silver(spark, path).isEmpty():
+            return path
+    raise ValueError("Silver holds no rows")
+
+
 def _latest_day_rows(spark: SparkSession, root: str) -> DataFrame:
-    path = build_silver(spark, root)
+    path = build_newest_day(spark, root)
     return day_rows(spark, path, latest_day(spark, path))
 
 
@@ -64,7 +84,7 @@ def list_silver_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pick_latest_day(spark: SparkSession, root: str) -> DataFrame:
-    path = build_silver(spark, root)
+    path = build_newest_day(spark, root)
     y, m, d = latest_day(spark, path)
     silver = day_rows(spark, path, (y, m, d))
     return silver.agg(F.count("*").alias("n_rows"), F.countDistinct("batch").alias("n_batches")).select(
@@ -101,7 +121,7 @@ def star_report(spark: SparkSession, root: str) -> DataFrame:
 
 def model_latest_day(spark: SparkSession, root: str) -> DataFrame:
     """Write the newest day's star as Gold CSV; one row per table with its count."""
-    silver = build_silver(spark, root)
+    silver = build_newest_day(spark, root)
     gold = new_run_dir(spark, "gold")
     counts = run_model(spark, silver, gold)
     return counts_frame(spark, counts, STAR_TABLES, "table_name")
@@ -152,7 +172,7 @@ def star_integrity_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _gold(spark: SparkSession, root: str) -> tuple[str, dict[str, int]]:
-    silver = build_silver(spark, root)
+    silver = build_newest_day(spark, root)
     gold = new_run_dir(spark, "gold")
     return gold, run_model(spark, silver, gold)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.operators import clean as cleaning
-from saleslake.plans.catalog import infer_schema, register_raw_table
+from saleslake.plans.catalog import catalog_raw_files
 from saleslake.operators import quality
 from saleslake.session import new_run_dir, use_utc
 from saleslake.sources import raw
@@ -100,13 +100,31 @@ def malformed_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def _catalog_raw_files(spark: SparkSession, root: str) -> DataFrame:
+    """Land every ``.json`` file, batch or not, as files again and register them as ``raw_sales``."""
+    lines = _lines(spark, root).where(F.col("source_file").endswith(".json"))
+    files = new_run_dir(spark, "raw_files")
+    lines.select("source_file", F.col("line").alias("value")).write.partitionBy("source_file").text(files)
+    return catalog_raw_files(spark, files, files="*.txt")
+
+
 def catalog_raw_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Infer the raw JSON schema and register it as the ``raw_sales`` table.
+    """The fields of the raw files with their types, as the catalog's ``raw_sales`` has them."""
+    return _catalog_raw_files(spark, root)
+
 
-    Every ``.json`` file counts, batch or not.  The table is created over a
-    fresh folder standing for the raw prefix.
+def coupon_channel_usage(spark: SparkSession, root: str) -> DataFrame:
+    """How often each coupon and channel was used, and by how many customers.
+
+    Both fields lie outside the fixed sales schema, so only ``raw_sales`` has them.
     """
-    lines = _lines(spark, root).where(F.col("source_file").endswith(".json"))
-    schema_rows = [(r["column_name"], r["data_type"]) for r in infer_schema(spark, lines).collect()]
-    register_raw_table(spark, schema_rows, new_run_dir(spark, "raw_prefix"))
-    return spark.createDataFrame(schema_rows, "column_name string, data_type string")
+    found = {r["column_name"] for r in _catalog_raw_files(spark, root).collect()}
+    # A field that no record has is null in all of them.
+    coupon, channel, customer = (
+        F.col(c).cast("string") if c in found else F.lit(None).cast("string") for c in ("coupon", "channel", "customer_id")
+    )
+    return (
+        spark.table("raw_sales")
+        .groupBy(coupon.alias("coupon"), channel.alias("channel"))
+        .agg(F.count("*").alias("n_records"), F.countDistinct(customer).alias("n_customers"))
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from saleslake.jobs.raw import _lines
 from saleslake.operators import synth
 from saleslake.operators.clean import clean, dedup_exact
+from saleslake.operators.star import dim_store
 from saleslake.schemas import RECORD_FIELDS
 from saleslake.session import new_run_dir
 from saleslake.sources.raw import parse_raw_lines
@@ -44,9 +45,10 @@ def land_sales_batch(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_L
 
 
 def generate_sales_batch(spark: SparkSession, root: str, seed: int = 42, at: dt.datetime = DEFAULT_LANDING_TIME) -> DataFrame:
-    """Generate as many synthetic sales as the feed has lines, 5% messy, and land them."""
+    """Generate as many sales in the feed's stores as it has lines, 5% messy, and land them."""
     rows = _lines(spark, root).count()
-    generated = synth.generate_sales(spark, rows, seed)
+    stores = dim_store(clean(dedup_exact(parse_raw_lines(_lines(spark, root)))))
+    generated = synth.generate_sales(spark, rows, seed, stores=stores)
     messy = synth.inject_defects(generated, ["_row"], seed)
     lake = new_run_dir(spark, "generated")
     folder = synth.land_batch(spark, messy, lake, at)

@@ -129,3 +129,21 @@ def error_rate_anomaly(logs: DataFrame, hours_back: int = 24, k: int = 3) -> Dat
         F.when(m.isNotNull(), sd).alias("baseline_sd"),
         F.coalesce(flag, F.lit(False)).alias("is_anomaly"),
     )
+
+
+def message_patterns(logs: DataFrame) -> DataFrame:
+    """How often each kind of message occurs per log group, and when it was first and last seen.
+
+    A pattern is a message's first line with ``#`` for every word that holds a digit.
+    Events delivered again count once; they are told apart after their text has been
+    reduced to its pattern, so that long messages are not shuffled.
+    """
+    pattern = F.regexp_replace(F.substring_index("message", "\n", 1), "[^ 0-9]*[0-9][^ ]*", "#")
+    events = logs.select("event_id", "log_group", pattern.alias("pattern"), "run_id", "ts").dropDuplicates(["event_id"])
+    # Runs are counted from one row for each, as a group's events can be very many.
+    runs = events.groupBy("log_group", "pattern", "run_id").agg(
+        F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    return runs.groupBy("log_group", "pattern").agg(
+        F.sum("n").alias("n_events"), F.count("run_id").alias("n_runs"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    )

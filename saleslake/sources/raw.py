@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.batches import batch_of_path, is_directory_part, stamp_time
-from saleslake.functions.json_lines import guard_non_finite, is_json_object, record_struct
-from saleslake.schemas import RECORD_FIELDS
+from saleslake.functions.json_lines import guard_non_finite, is_json_object, own_number_text, record_struct
+from saleslake.schemas import NUMERIC_FIELDS, RECORD_FIELDS
 from saleslake.session import hadoop_fs
 
 LINE_COLUMNS = ["source_file", "line_no", "line"]
@@ -33,9 +33,13 @@ def relative_path(spark: SparkSession, file_path, lake_root: str):
     return F.when(bare.startswith(root_path), F.substring(bare, len(root_path) + 1, 1 << 30))
 
 
-def read_landed_files(spark: SparkSession, lake_root: str, prefix: str = "raw/sales") -> DataFrame:
+def read_landed_files(
+    spark: SparkSession, lake_root: str, prefix: str = "raw/sales", with_time: bool = False
+) -> DataFrame:
     """Lines of every file under ``lake_root/prefix`` with 1-based line numbers.
 
+    With ``with_time`` each line also has ``written_at``, when its file was last written.
+
     Files are split across tasks as usual.  A line's number is its position
     within its split plus the line count of the file's earlier splits, so no
     file is ever funnelled through one task.  Positions within a split come
@@ -51,6 +55,7 @@ def read_landed_files(spark: SparkSession, lake_root: str, prefix: str = "raw/sa
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row_id"),
+            *([F.col("_metadata.file_modification_time").alias("written_at")] if with_time else []),
         )
     )
     in_block = Window.partitionBy("file_path", "block_start").orderBy("row_id")
@@ -62,6 +67,7 @@ def read_landed_files(spark: SparkSession, lake_root: str, prefix: str = "raw/sa
         relative_path(spark, F.col("file_path"), root).alias("source_file"),
         (F.col("offset") + F.col("pos")).cast("bigint").alias("line_no"),
         "line",
+        *(["written_at"] if with_time else []),
     )
 
 
@@ -101,6 +107,8 @@ def parse_lines(tagged: DataFrame, keep: list[str]) -> DataFrame:
         value = F.col(f"rec.{name}")
         if name in ("unit_price", "total_amount"):
             value = guard_non_finite(F.col("line"), value, name)
+        elif name not in NUMERIC_FIELDS:
+            value = own_number_text(F.col("line"), value, name)
         fields.append(value.alias(name))
     return parsed.select(*keep, F.col("rec").isNotNull().alias("readable"), *fields)
 

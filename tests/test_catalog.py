@@ -6,7 +6,8 @@ import json
 
 import pytest
 
-from saleslake.plans.catalog import infer_schema, register_raw_table
+from saleslake.jobs.raw import coupon_channel_usage
+from saleslake.plans.catalog import catalog_raw_files, infer_schema, register_raw_table
 from saleslake.session import new_run_dir
 
 # Made-up lines covering every kind of value and a few non-objects.
@@ -80,3 +81,35 @@ def test_catalog_table_is_registered(spark):
         register_raw_table(spark, [*rows, ("A", "string")], new_run_dir(spark, "raw_prefix"), table="raw_sales_test")
     register_raw_table(spark, [("a", "bigint")], new_run_dir(spark, "raw_prefix"), table="raw_sales_test")
     assert [f.name for f in spark.table("raw_sales_test").schema.fields] == ["a"]
+
+
+def test_the_table_follows_its_files(spark, tmp_path):
+    """New files and fields appear after a refresh, and only JSON objects are rows."""
+    (tmp_path / "day").mkdir()
+    (tmp_path / "a.json").write_text("\n".join([*LINES, '{"a": 5} trailing', LINES[0].replace(', "b": "x"', "")]))
+    (tmp_path / "note.txt").write_text('{"z": 1}')
+    fields = {r["column_name"] for r in catalog_raw_files(spark, str(tmp_path), "raw_made_up").collect()}
+    assert "A" in fields and "z" not in fields and not spark.catalog.tableExists("raw_made_up")  # "a" and "A" clash
+    (tmp_path / "a.json").write_text('{"a": 1, "it\'s": "x"}\nnull\n{"a": 2.5}\n{"a": 2.5}\n{"a"')
+    catalog_raw_files(spark, str(tmp_path), "raw_made_up")
+    rows = lambda: sorted(map(str, spark.table("raw_made_up").collect()))
+    assert len(rows()) == 3 and spark.table("raw_made_up").columns == ["a", "it's"]
+    assert spark.table("raw_made_up").count() == 3
+    (tmp_path / "day" / "b.json").write_text('{"a": 3, "new": true}\n')
+    catalog_raw_files(spark, str(tmp_path), "raw_made_up")
+    assert len(rows()) == 4 and spark.table("raw_made_up").where("new").count() == 1
+
+
+def test_coupons_and_channels(spark, sf001):
+    plain = {}
+    for row in spark.read.parquet(f"{sf001}/sales_feed.parquet").collect():
+        try:
+            record = json.loads(row["line"])
+        except ValueError:
+            continue
+        if isinstance(record, dict) and row["source_file"].endswith(".json"):
+            n, customers = plain.setdefault((record.get("coupon"), record.get("channel")), [0, set()])
+            plain[record.get("coupon"), record.get("channel")][0] += 1
+            customers.add(record.get("customer_id"))
+    got = {(r.coupon, r.channel): (r.n_records, r.n_customers) for r in coupon_channel_usage(spark, sf001).collect()}
+    assert got == {k: (n, len(ids - {None})) for k, (n, ids) in plain.items()} and len(got) > 1

@@ -153,3 +153,19 @@ def test_only_a_single_json_object_is_a_record(spark):
     df = spark.createDataFrame([(x,) for x in [*lines, None]], "line string")
     found = {r["line"]: r["ok"] for r in df.select("line", is_json_object(F.col("line")).alias("ok")).collect()}
     assert found == lines | {None: False}
+
+
+def test_numbers_in_text_fields_keep_their_own_text(spark):
+    cases = {
+        '{"store_id": 1.10}': "1.10",
+        '{"store_id":1e3, "note": "store_id"}': "1e3",
+        '{"store_id": -0}': "-0",
+        '{"store_id": 12345678901234567890123}': "12345678901234567890123",
+        '{"store_id": "1.1", "note": "\\"store_id\\": 1.10"}': "1.1",
+        '{"store_id": 0.1234567890123456789}': "0.1234567890123456789",
+        '{"store_id": true}': "true",
+        '{"store_id": "S1"}': "S1",
+    }
+    lines = [("sales_20251001_120000.json", k, line) for k, line in enumerate(cases)]
+    parsed = parse_raw_lines(spark.createDataFrame(lines, "source_file string, line_no long, line string"))
+    assert [r["store_id"] for r in parsed.orderBy("line_no").collect()] == list(cases.values())
