@@ -36,7 +36,7 @@ LONG_SENTENCE = 128
 SPACING = 32
 REMEMBERED_WORDS = 800_000
 #: Bytes of text that are packed at a time.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 5 << 20
 #: Latin letters without decomposed accents, perhaps followed by a full stop or comma.
 PLAIN_WORD = "^[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+[.,]?$"
 
