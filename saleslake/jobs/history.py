@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from saleslake.functions.batches import batch_of_path
 from saleslake.jobs.lake import build_silver
 from saleslake.jobs.raw import clean_rows
-from saleslake.operators import baskets, logs, receipts, uploads
+from saleslake.operators import arrivals, baskets, logs, receipts, reports, uploads
+from saleslake.plans import erasure
 from saleslake.plans.by_month import read_months, rewrite_by_month
 from saleslake.plans.history import add_days, customer_versions, history_star, monthly_report
+from saleslake.plans.spelling import standard_spellings, standardize
 from saleslake.session import new_run_dir, use_utc
+from saleslake.sources.raw import parse_raw_lines
 from saleslake.sources.silver import read_silver
-from saleslake.sources.tables import app_logs, read_table, sales_lines
+from saleslake.sources.tables import app_logs, object_arrivals, read_table, sales_lines
+
+# The customers with open erasure requests: C1000 to C1019.
+ERASED_CUSTOMERS = [f"C{n}" for n in range(1000, 1020)]
 
 
 def _history(spark: SparkSession, root: str) -> str:
@@ -66,3 +72,37 @@ def log_message_patterns(spark: SparkSession, root: str) -> DataFrame:
     """What fills the logs, and when each kind of message first appeared."""
     use_utc(spark)
     return logs.message_patterns(app_logs(spark, root))
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How each month's reported revenue grew with later batches, to know when it is final."""
+    return reports.revenue_restatements(read_silver(spark, build_silver(spark, root)))
+
+
+def silver_batch_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """The raw files and notices that each batch in Silver was built from."""
+    silver = read_silver(spark, build_silver(spark, root))
+    return arrivals.batch_lineage(silver, sales_lines(spark, root), object_arrivals(spark, root))
+
+
+def reconcile_till_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Sales that the tills rang up but the lake lacks, and the reverse, per store and day."""
+    use_utc(spark)
+    return receipts.reconcile(parse_raw_lines(sales_lines(spark, root)), read_table(spark, root, "till_receipts"))
+
+
+def standardize_sales_text(spark: SparkSession, root: str) -> DataFrame:
+    """Write a Silver with one spelling per name; return each spelling and its standard."""
+    silver = read_silver(spark, build_silver(spark, root))
+    target = new_run_dir(spark, "standard_silver")
+    standard_spellings(silver).write.parquet(f"{target}/spellings")
+    spellings = spark.read.parquet(f"{target}/spellings")
+    standardize(silver, spellings, f"{target}/sales")
+    return spellings
+
+
+def erase_customers(spark: SparkSession, root: str, customers: list[str] = ERASED_CUSTOMERS) -> DataFrame:
+    """Erase customers from raw lines, replaced uploads, Silver and warehouse; count what went."""
+    silver = read_silver(spark, build_silver(spark, root))
+    layers = {"raw": sales_lines(spark, root), "old": read_table(spark, root, "replaced_uploads")}
+    return erasure.erase_customers(customers, layers, silver, new_run_dir(spark, "erased"))

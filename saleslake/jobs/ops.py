@@ -91,3 +91,8 @@ def batch_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
 
 def skipped_batches(spark: SparkSession, root: str) -> DataFrame:
     return arrivals.skipped_batches(_lag(spark, root), job_runs(spark, root))
+
+
+def ingest_latency_by_stage(spark: SparkSession, root: str) -> DataFrame:
+    """How long after its object arrived each stage of a workflow execution was complete."""
+    return runs.ingest_latency(_runs(spark, root), object_arrivals(spark, root))

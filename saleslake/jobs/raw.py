@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from saleslake.operators import clean as cleaning
 from saleslake.plans.catalog import catalog_raw_files
 from saleslake.operators import quality
+from saleslake.operators.recovery import recover_sales
 from saleslake.session import new_run_dir, use_utc
 from saleslake.sources import raw
 from saleslake.sources.tables import sales_lines
@@ -128,3 +129,8 @@ def coupon_channel_usage(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(coupon.alias("coupon"), channel.alias("channel"))
         .agg(F.count("*").alias("n_records"), F.countDistinct(customer).alias("n_customers"))
     )
+
+
+def recover_rejected_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales that were dropped only because their quantity or price is written in another form."""
+    return recover_sales(_lines(spark, root))

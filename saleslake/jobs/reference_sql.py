@@ -801,3 +801,90 @@ SELECT column_name,
 FROM kinds"""
 
 REFERENCE_SQL["catalog_raw_schema"] = CATALOG_RAW_SCHEMA_SQL
+
+CUSTOMER_COHORT_RETENTION_SQL = _CLEAN + f""",
+dated AS (
+  SELECT *, date_trunc('month', min(date) OVER (PARTITION BY customer_id))::DATE AS cohort_month FROM clean WHERE date IS NOT NULL
+),
+sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM dated GROUP BY cohort_month)
+SELECT cohort_month, datediff('month', cohort_month, date)::INTEGER AS months_since,
+  count(DISTINCT customer_id) AS n_customers, any_value(cohort_size) AS cohort_size,
+  count(DISTINCT customer_id) / any_value(cohort_size) AS retention, {MONEY_SQL} AS revenue
+FROM dated JOIN sizes USING (cohort_month) GROUP BY 1, 2"""
+
+REVENUE_RESTATEMENTS_SQL = _SILVER + f""",
+added AS (
+  SELECT date_trunc('month', date)::DATE AS month, ingested_at::DATE AS ingestion_day, count(*) AS n_sales, {MONEY_SQL} AS revenue_added
+  FROM silver WHERE date IS NOT NULL GROUP BY 1, 2
+)
+SELECT a.*, sum(b.revenue_added) FILTER (WHERE b.ingestion_day <= a.ingestion_day)::DECIMAL(18, 2) AS revenue_to_date,
+  sum(b.revenue_added) FILTER (WHERE b.ingestion_day <= a.ingestion_day)::DOUBLE / nullif(sum(b.revenue_added), 0)::DOUBLE AS share_of_final
+FROM added a JOIN added b USING (month) GROUP BY ALL"""
+
+SILVER_BATCH_LINEAGE_SQL = _SILVER + """,
+held AS (SELECT sales_year, sales_month, sales_day, batch, count(*) AS silver_rows FROM silver GROUP BY ALL),
+files AS (SELECT source_file, count(*) AS n_lines FROM sales_feed GROUP BY source_file),
+latest AS (
+  SELECT object_path AS source_file, arg_max(notice_id, (arrived_at, notice_id)) AS notice_id, max(arrived_at) AS arrived_at
+  FROM notices GROUP BY object_path
+)
+SELECT sales_year, sales_month, sales_day, batch, source_file, n_lines, notice_id, arrived_at, silver_rows
+FROM held JOIN files ON source_file LIKE '%/' || batch || '.json' OR source_file LIKE '%/' || batch || '/%.json'
+LEFT JOIN latest USING (source_file)"""
+
+INGEST_LATENCY_BY_STAGE_SQL = "WITH " + NOTICES_CTE + """,
+started AS (
+  SELECT 'exec-' || substr(replace(notice_id, '-', ''), 1, 20) AS execution_name,
+    arg_min(object_path, (arrived_at, notice_id)) AS object_path, min(arrived_at) AS arrived_at
+  FROM notices GROUP BY 1
+),
+done AS (
+  SELECT execution_name, stage, min(timezone('UTC', ended_at)) FILTER (WHERE status = 'SUCCEEDED') AS done_at FROM job_runs GROUP BY ALL
+)
+SELECT execution_name, any_value(object_path) AS object_path, any_value(arrived_at) AS arrived_at, """ + ", ".join(
+    f"max(epoch_us(done_at) - epoch_us(arrived_at)) FILTER (WHERE stage = '{stage}') / 1e6 AS {stage}_seconds"
+    for stage in ("crawl", "refine", "model", "publish")
+) + """
+FROM done LEFT JOIN started USING (execution_name) GROUP BY execution_name"""
+
+RECONCILE_TILL_RECEIPTS_SQL = _CLEAN + """,
+lake AS (
+  SELECT store_id, transaction_id, reason IS NULL AS is_clean,
+    coalesce(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d') END,
+             strptime(substr(batch, 7), '%Y%m%d_%H%M%S'))::DATE AS day
+  FROM judged WHERE store_id IS NOT NULL AND transaction_id IS NOT NULL
+),
+sold AS (SELECT DISTINCT store_id, day, transaction_id FROM lake WHERE is_clean),
+dropped AS (SELECT DISTINCT store_id, day, transaction_id FROM lake WHERE NOT is_clean),
+rung AS (SELECT DISTINCT store_id, timezone('UTC', sold_at)::DATE AS day, transaction_id FROM till_receipts),
+sales AS (
+  SELECT store_id, day, r IS NOT NULL AS receipt, k IS NOT NULL AS clean, d IS NOT NULL AS rejected
+  FROM (SELECT *, 1 AS r FROM rung) FULL JOIN (SELECT *, 1 AS k FROM sold) USING (store_id, day, transaction_id)
+  LEFT JOIN (SELECT *, 1 AS d FROM dropped) USING (store_id, day, transaction_id)
+)
+SELECT store_id, day, count(*) FILTER (WHERE receipt AND clean) AS n_both, count(*) FILTER (WHERE receipt AND rejected AND NOT clean) AS n_rejected,
+  count(*) FILTER (WHERE receipt AND NOT rejected AND NOT clean) AS n_missing, count(*) FILTER (WHERE NOT receipt) AS n_no_receipt
+FROM sales GROUP BY store_id, day"""
+
+STANDARDIZE_SALES_TEXT_SQL = _SILVER + """,
+spelt AS (
+  SELECT field, spelling, trim(spelling, ' ') AS bare, lower(trim(spelling, ' ')) AS name
+  FROM (SELECT store_name, city, product_name, category, customer_name, payment_method FROM silver)
+  UNPIVOT (spelling FOR field IN (store_name, city, product_name, category, customer_name, payment_method))
+),
+standards AS (
+  SELECT field, name, arg_max(bare, (n, bare)) AS standard
+  FROM (SELECT field, name, bare, count(*) AS n FROM spelt GROUP BY ALL) GROUP BY field, name
+)
+SELECT field, spelling, standard, count(*) AS n_rows FROM spelt JOIN standards USING (field, name) GROUP BY ALL"""
+
+REFERENCE_SQL.update(
+    {
+        "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
+        "revenue_restatements": REVENUE_RESTATEMENTS_SQL,
+        "silver_batch_lineage": SILVER_BATCH_LINEAGE_SQL,
+        "ingest_latency_by_stage": INGEST_LATENCY_BY_STAGE_SQL,
+        "reconcile_till_receipts": RECONCILE_TILL_RECEIPTS_SQL,
+        "standardize_sales_text": STANDARDIZE_SALES_TEXT_SQL,
+    }
+)

@@ -86,3 +86,8 @@ def dim_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def transaction_id_collisions(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.transaction_id_collisions(clean_rows(spark, root))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first month buy again in later months."""
+    return reports.customer_cohort_retention(clean_rows(spark, root))

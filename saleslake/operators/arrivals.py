@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from saleslake.functions.batches import batch_of_path
+from saleslake.schemas import PARTITION_COLUMNS
 from saleslake.session import path_exists
 
 NOTICE_COLUMNS = ["notice_id", "object_path", "size_bytes", "arrived_at", "etag"]
@@ -169,3 +171,17 @@ def skipped_batches(lag: DataFrame, runs: DataFrame) -> DataFrame:
         .join(arrivals, "batch", "left")
         .select("batch", "batch_ts", "final_arrival", F.col("starts_after").cast("bigint").alias("n_runs_after"))
     )
+
+
+def batch_lineage(silver: DataFrame, lines: DataFrame, notices: DataFrame) -> DataFrame:
+    """The raw files behind each batch in Silver, with their lines and latest notice.
+
+    All three tables are reduced to a row per batch or file before they are joined.
+    """
+    held = silver.groupBy(*PARTITION_COLUMNS, "batch").agg(F.count("*").alias("silver_rows"))
+    files = lines.groupBy("source_file").agg(F.count("*").alias("n_lines"))
+    files = files.withColumn("batch", batch_of_path(F.col("source_file")))
+    latest = notices.groupBy(F.col("object_path").alias("source_file")).agg(_latest_notice())
+    return held.join(files, "batch").join(latest, "source_file", "left").select(
+        *PARTITION_COLUMNS, "batch", "source_file", "n_lines", "latest.notice_id", "latest.arrived_at", "silver_rows"
+    )

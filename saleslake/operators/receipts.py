@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saleslake.functions.batches import stamp_time
 from saleslake.functions.money import revenue
+from saleslake.operators.clean import passes_rules, sale_date
 
 
 def store_weekday_profile(clean_rows: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -24,3 +26,28 @@ def store_weekday_profile(clean_rows: DataFrame, receipts: DataFrame) -> DataFra
     total = F.sum("revenue").over(Window.partitionBy("store_id"))
     share = F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
     return sums.withColumn("revenue_share", share)
+
+
+def reconcile(parsed: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per store and day, how the sales on receipts compare with those in the lake.
+
+    ``parsed`` holds raw records.  A sale is a transaction of a store on a day, and counts
+    once however often it occurs, so records need no dedup first.  A record without a
+    readable date counts on its batch's day.  Receipts and records meet in one sum per sale.
+    """
+    sale = ["store_id", "day", "transaction_id"]
+    day = F.coalesce(sale_date(F.col("date")), F.to_date(stamp_time(F.col("batch"))))
+    flags = lambda receipt, clean, rejected: [receipt.alias("receipt"), clean.alias("clean"), rejected.alias("rejected")]
+    yes, no = F.lit(True), F.lit(False)
+    rung_up = receipts.withColumn("day", F.to_date("sold_at")).select(*sale, *flags(yes, no, no))
+    in_lake = parsed.withColumn("day", day).dropna(subset=["transaction_id", "store_id"])
+    in_lake = in_lake.select(*sale, *flags(no, passes_rules(), ~passes_rules()))
+    sales = rung_up.unionByName(in_lake).groupBy(*sale).agg(
+        *(F.max(flag).alias(flag) for flag in ("receipt", "clean", "rejected"))
+    )
+    return sales.where("receipt OR clean").groupBy("store_id", "day").agg(
+        F.count_if(F.expr("receipt AND clean")).alias("n_both"),
+        F.count_if(F.expr("receipt AND rejected AND NOT clean")).alias("n_rejected"),
+        F.count_if(F.expr("receipt AND NOT rejected AND NOT clean")).alias("n_missing"),
+        F.count_if(F.expr("NOT receipt")).alias("n_no_receipt"),
+    )

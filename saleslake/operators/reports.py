@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslake.functions.money import MONEY, revenue
+from saleslake.functions.money import MONEY, money_sum, revenue
 
 
 def _dated(clean_rows: DataFrame) -> DataFrame:
@@ -198,3 +198,42 @@ def store_revenue_outliers(daily: DataFrame, threshold: int = 3) -> DataFrame:
         .select("store_id", "sale_date", "revenue", mean.alias("mean"), sd.alias("sd"))
         .select("store_id", "sale_date", "revenue", "mean", "sd", z.alias("z"))
     )
+
+
+def customer_cohort_retention(clean_rows: DataFrame) -> DataFrame:
+    """How many customers of each first month buy again in later months, and for how much.
+
+    Sales are summed per customer and month first, so the window over a customer's months
+    holds one row for each, however much a customer buys.
+    """
+    months = _dated(clean_rows).groupBy("customer_id", _month().alias("month")).agg(
+        revenue(F.col("total_amount")).alias("revenue")
+    )
+    first = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    cohorts = first.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count("*").alias("n_customers"), money_sum(F.col("revenue")).alias("revenue")
+    )
+    # All of a cohort's customers bought in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month",
+        "months_since",
+        "n_customers",
+        "cohort_size",
+        (F.col("n_customers") / F.col("cohort_size")).alias("retention"),
+        "revenue",
+    )
+
+
+def revenue_restatements(silver: DataFrame) -> DataFrame:
+    """What each month's revenue was reported as at the end of every day that added to it."""
+    added = _dated(silver).groupBy(
+        _month().alias("month"), F.to_date("ingested_at").alias("ingestion_day")
+    ).agg(F.count("*").alias("n_sales"), revenue(F.col("total_amount")).alias("revenue_added"))
+    of_month = Window.partitionBy("month")
+    so_far = F.sum("revenue_added").over(of_month.orderBy("ingestion_day")).cast(MONEY)
+    final = F.sum("revenue_added").over(of_month)
+    share = F.when(F.col("final") != 0, F.col("revenue_to_date").cast("double") / F.col("final").cast("double"))
+    totals = added.withColumns({"revenue_to_date": so_far, "final": final})
+    return totals.withColumn("share_of_final", share).drop("final")

@@ -121,3 +121,28 @@ def failed_runs_with_logs(runs: DataFrame, logs: DataFrame) -> DataFrame:
         F.col("first.ts").alias("first_error_ts"),
         F.when(F.col("first").isNotNull(), first_line).alias("first_error_line"),
     )
+
+
+def ingest_latency(runs: DataFrame, notices: DataFrame) -> DataFrame:
+    """Per execution, the seconds from its object's arrival until each stage was complete.
+
+    An execution is named after the notice that started it.  A stage is complete when one of
+    its runs first succeeded; its time is null if none did or the notice is unknown.
+    """
+    name = F.concat(F.lit("exec-"), F.substring(F.replace("notice_id", F.lit("-"), F.lit("")), 1, 20))
+    started_by = notices.groupBy(name.alias("execution_name")).agg(
+        F.min(F.struct("arrived_at", "notice_id", "object_path")).alias("notice")
+    )
+    stages = ["crawl", *RESUMABLE_STAGES]
+    succeeded = F.col("status") == "SUCCEEDED"
+    done = runs.groupBy("execution_name").agg(
+        *(F.min(F.when(succeeded & (F.col("stage") == stage), F.col("ended_at"))).alias(stage) for stage in stages)
+    )
+    arrived = F.col("notice.arrived_at")
+    seconds = lambda stage: (F.unix_micros(F.col(stage)) - F.unix_micros(arrived)) / 1_000_000
+    return done.join(started_by, "execution_name", "left").select(
+        "execution_name",
+        "notice.object_path",
+        "notice.arrived_at",
+        *(seconds(stage).alias(f"{stage}_seconds") for stage in stages),
+    )

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["sales_feed", "object_arrivals", "job_runs", "app_logs"]
+TABLES = ["sales_feed", "object_arrivals", "job_runs", "app_logs", "till_receipts"]
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from saleslake.jobs import lake, ops, raw, reports, steps
+from saleslake.jobs import history, lake, ops, raw, reports, steps
 from saleslake.jobs.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same
 
-MODULES = [raw, lake, reports, ops, steps]
+MODULES = [raw, lake, reports, ops, steps, history]
 NEW = ["error_rate_anomaly", "skipped_batches", "dimension_upsert", "stage_row_counts", "star_integrity_check", "publish_warehouse", "publish_fact_append", "refine_latest_batch", "run_all_stages", "raw_schema_drift"]
 
 
