@@ -10,13 +10,15 @@ corpus, so paths are compacted first:
 
 1. Windows that share their smallest ten-word k-mer follow each other in a
    text.  Such a stretch of the path becomes one row with the hash of all its
-   words: a path that does not branch, because the next edge follows from the
-   text itself.
-2. Stretches with the same k-mer meet in a join.  Where equal stretches start in
-   several documents, all but the first document's are repeats as a whole.
-3. Where one k-mer has stretches that differ, the graph branches: a repeat begins
-   or ends inside.  Only there are single windows compared, once for each
-   distinct stretch, at the coordinates the rows carry.
+   words, and with those of the stretches before and after it.
+2. Over the whole corpus, the different neighbours of each repeated stretch are
+   counted.  Where one stretch always follows another, and that one is always
+   followed by it, the path does not branch, and a join marks the two as one path.
+3. A path occurs as a whole or not at all.  Where it occurs in several documents, it
+   is a repeat in all but the first, one row from its first to its last window.
+4. Where one k-mer has stretches that differ, a repeat begins or ends inside.  Only
+   there are single windows compared, once for each distinct stretch, at the
+   coordinates the rows carry.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.llm.tables import map_batches, stored
@@ -84,6 +86,10 @@ def _list_stretches(docs: DataFrame, window: int) -> DataFrame:
             for rows, texts in text_slices(batch, SLICE_BYTES):
                 words = split_words(texts)
                 doc, anchor, content, first, last = _stretches(word_hashes(words), words.offsets, window)
+                # Whether a stretch is its text's first, and with one more at the end, its last.
+                ends = np.ones(len(doc) + 1, bool)
+                ends[1:-1] = doc[1:] != doc[:-1]
+                before, after = np.roll(content, 1), np.roll(content, -1)
                 doc = pa.array(doc)
                 yield pa.record_batch(
                     [
@@ -91,13 +97,16 @@ def _list_stretches(docs: DataFrame, window: int) -> DataFrame:
                         rows.column(2).take(doc),
                         int64(anchor),
                         int64(content),
+                        pa.array(before.view(np.int64), mask=ends[:-1]),
+                        pa.array(after.view(np.int64), mask=ends[1:]),
                         pa.array(first.astype(np.int32)),
                         pa.array(last.astype(np.int32)),
                     ],
-                    names=["doc_id", "text_key", "kmer", "content", "first", "last"],
+                    names=["doc_id", "text_key", "kmer", "content", "before", "after", "first", "last"],
                 )
 
-    return map_batches(docs, run, "doc_id long, text_key long, kmer long, content long, first int, last int")
+    schema = "doc_id long, text_key long, kmer long, content long, before long, after long, first int, last int"
+    return map_batches(docs, run, schema)
 
 
 def _list_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -147,6 +156,33 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
     return map_batches(docs, run, "doc_id long, text string, n_words long, n_removed long")
 
 
+def _only(neighbour: str) -> Column:
+    """Aggregate: the neighbour that all occurrences have, null if they differ or one has none."""
+    same = (F.min(neighbour) == F.max(neighbour)) & (F.count(neighbour) == F.count("*"))
+    return F.when(same, F.min(neighbour))
+
+
+def _mark_paths(shared: DataFrame) -> DataFrame:
+    """Each distinct stretch with its first document, and whether it continues a path that doesn't branch."""
+    nodes = shared.groupBy("kmer", "content").agg(
+        F.min("doc_id").alias("first_doc"), _only("before").alias("before"), _only("after").alias("after")
+    )
+    nodes = stored(nodes, "distinct_stretches")
+    # A stretch has one such neighbour at most, so no key of this join is frequent.
+    ahead = nodes.where("after IS NOT NULL").select(F.col("content").alias("before"), F.col("after").alias("content"))
+    joined = ahead.distinct().withColumn("continues", F.lit(True))
+    marked = nodes.drop("after").join(joined, ["before", "content"], "left")
+    return stored(marked.select("kmer", "content", "first_doc", F.coalesce("continues", F.lit(False)).alias("continues")), "paths")
+
+
+def _compact(repeated: DataFrame) -> DataFrame:
+    """One row for each occurrence of a path, from its first to its last window."""
+    in_text = Window.partitionBy(*ROW_KEY).orderBy("first")
+    path = F.sum(F.when(F.col("continues"), 0).otherwise(1)).over(in_text)
+    paths = repeated.withColumn("path", path).groupBy(*ROW_KEY, "path")
+    return paths.agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("path")
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Cut passages of at least ``window`` words that a document with a smaller id contains.
 
@@ -164,10 +200,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     kmers = stretches.groupBy("kmer").agg(
         F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("branches")
     )
-    shared = stored(stretches.join(kmers.where("n > 1").drop("n"), "kmer"), "shared_stretches")
-    first = shared.groupBy("kmer", "content").agg(F.min("doc_id").alias("first_doc"))
-    placed = shared.join(first, ["kmer", "content"])
-    whole = placed.where("first_doc < doc_id").select(*ROW_KEY, "first", "last")
+    # Aggregates are stored before they are joined with their own input, as Spark can split a
+    # frequent key over several tasks only then.
+    kmers = stored(kmers.where("n > 1").drop("n"), "shared_kmers")
+    shared = stored(stretches.join(kmers, "kmer"), "shared_stretches")
+    placed = shared.drop("before", "after").join(_mark_paths(shared), ["kmer", "content"])
+    whole = _compact(placed.where("first_doc < doc_id"))
 
     asked = (
         placed.where("first_doc = doc_id AND branches")
@@ -178,7 +216,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
         _list_windows(rows.join(asked, ROW_KEY).select("doc_id", "text", "text_key", "asked"), window), "windows"
     )
     least = windows.groupBy("a", "b").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    partly = windows.join(least.where("first_doc < last_doc"), ["a", "b"]).where("first_doc < doc_id")
+    least = stored(least.where("first_doc < last_doc"), "repeated_windows")
+    partly = windows.join(least, ["a", "b"]).where("first_doc < doc_id")
 
     repeats = (
         whole.union(partly.select(*ROW_KEY, F.col("at").alias("first"), F.col("at").alias("last")))

@@ -18,7 +18,7 @@ from saleslake.llm.near_duplicates import chunks_needed, near_duplicates, withou
 from saleslake.llm.packing import choose_cuts, pack
 from saleslake.llm.personal_data import find_personal_data, mask_personal_data, span_list
 from saleslake.llm.quality import score_quality
-from saleslake.llm.repeated_passages import remove_repeated_passages
+from saleslake.llm.repeated_passages import _compact, _list_stretches, _mark_paths, remove_repeated_passages
 from saleslake.llm.similar_vectors import similar_vectors
 from saleslake.llm.toxicity import score_toxicity
 from saleslake.llm.url_filter import judge_urls
@@ -292,3 +292,16 @@ def test_url_rules_and_form(spark):
     right = [(found[len(fixed) + k]["verdict"] == "block") == bool(b) for k, (_, b) in enumerate(known[1::2])]
     assert np.mean(right) > 0.95
     assert judge_urls(pages, labelled.limit(0), rules).where("rule IS NULL AND verdict = 'block'").count() == 0
+
+
+def test_paths_that_do_not_branch_are_compacted(spark):
+    rng = random.Random(8)
+    passage, tail = prose(rng, 900), prose(rng, 200)
+    texts = [passage, prose(rng, 80) + passage + prose(rng, 80), passage + tail, passage[:400] + tail, passage + passage]
+    docs = spark.createDataFrame([(k, " ".join(t), 0) for k, t in enumerate(texts)], "doc_id long, text string, text_key long")
+    stretches = _list_stretches(docs, 50)
+    placed = stretches.drop("before", "after").join(_mark_paths(stretches), ["kmer", "content"]).where("first_doc < doc_id")
+    paths = _compact(placed)
+    covered = lambda df: {(r.doc_id, k) for r in df.collect() for k in range(r.first, r.last + 1)}
+    assert covered(paths) == covered(placed)
+    assert 4 <= paths.count() < placed.count() / 5
