@@ -19,8 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Large-star and small-star steps alternate: each id hands its neighbours to
     the smallest of them until every component is a star around its smallest
     id.  The smallest neighbour is found by an aggregate that combines before
-    the shuffle, and the join back to an id with very many links is one that
-    adaptive execution can split.
+    the shuffle, and is stored before it is joined back, so that adaptive execution
+    can split the join of an id with very many links.
     """
     a, b = (F.col(c) for c in links.columns)
     pairs = links.select(F.greatest(a, b).alias("id"), F.least(a, b).alias("low")).where("id > low").distinct()
@@ -31,9 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             return pairs.select("id", F.col("low").alias("component"))
         before = now
         both = pairs.union(pairs.select("low", "id"))
-        least = both.groupBy("id").agg(F.least(F.min("low"), F.col("id")).alias("least"))
+        least = stored(both.groupBy("id").agg(F.least(F.min("low"), F.col("id")).alias("least")), "least_links")
         large = both.join(least, "id").where("low > id").select(F.col("low").alias("id"), F.col("least").alias("low"))
-        least = large.groupBy("id").agg(F.min("low").alias("least"))
+        least = stored(large.groupBy("id").agg(F.min("low").alias("least")), "least_links")
         small = large.join(least, "id").select(
             F.when(F.col("low") == F.col("least"), F.col("id")).otherwise(F.col("low")).alias("id"),
             F.col("least").alias("low"),

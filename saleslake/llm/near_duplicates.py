@@ -231,13 +231,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85, chunks: int | None = Non
     filled = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
 
     identity = ["n_shingles", "set_a", "set_b"]
-    classes = filled.groupBy(*identity).agg(F.min("doc_id").alias("first_id"))
+    # Aggregates are stored before they are joined with their own input, as Spark can split a
+    # frequent key over several tasks only then.
+    classes = stored(filled.groupBy(*identity).agg(F.min("doc_id").alias("first_id")), "distinct_sets")
     alike = stored(filled.join(classes, identity).select("doc_id", "first_id", "n_shingles"), "equal_sets")
     copies = alike.where("first_id < doc_id").select("doc_id", "first_id")
 
     keys = filled.select("doc_id", F.explode("keys").alias("key"))
     met = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    candidates = connected_components(keys.join(met.select("key", "low"), "key").select("doc_id", "low"))
+    met = stored(met.select("key", "low"), "shared_keys")
+    candidates = connected_components(keys.join(met, "key").select("doc_id", "low"))
 
     representatives = alike.where("first_id = doc_id").select("doc_id", "n_shingles").distinct()
     placed = representatives.join(candidates.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
@@ -245,7 +248,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, chunks: int | None = Non
     )
     groups = placed.groupBy("grp").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s")).where("n > 1")
     n_blocks = F.ceil(F.greatest(F.col("n") / BLOCK_DOCUMENTS, F.col("s") / BLOCK_SHINGLES)).cast("int")
-    members = placed.join(groups.select("grp", n_blocks.alias("n_blocks")), "grp").select("doc_id", "grp", "n_blocks")
+    groups = stored(groups.select("grp", n_blocks.alias("n_blocks")), "candidate_groups")
+    members = placed.join(groups, "grp").select("doc_id", "grp", "n_blocks")
     links = links_within(docs.select("doc_id", "text").join(members, "doc_id"), percent)
 
     components = connected_components(links.union(copies)).withColumnRenamed("id", "doc_id")
