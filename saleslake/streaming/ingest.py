@@ -28,7 +28,7 @@ from saleslake.operators.clean import clean, dedup_exact
 from saleslake.operators.reports import store_daily_counts
 from saleslake.plans.refine import batch_arrivals, stamp
 from saleslake.schemas import PARTITION_COLUMNS, RECORD_FIELDS
-from saleslake.sources.raw import parse_raw_lines, relative_path
+from saleslake.sources.raw import once, parse_raw_lines, relative_path
 from saleslake.sources.silver import silver_schema
 
 
@@ -55,7 +55,8 @@ def read_batches(spark: SparkSession, raw_root: str, touched: list[tuple[str, bo
         .option("lineSep", "\n")
         .text(paths)
         .select(
-            relative_path(spark, F.col("_metadata.file_path"), raw_root).alias("source_file"),
+            # Behind a generator, or each later look at the path would work it out again.
+            once(relative_path(spark, F.col("_metadata.file_path"), raw_root)).alias("source_file"),
             F.lit(None).cast("bigint").alias("line_no"),
             F.col("value").alias("line"),
         )
