@@ -4,10 +4,12 @@ The raw prefix is read as a Structured Streaming text source (recursive, so
 directory batches are seen).  Each micro-batch only tells which batches were
 touched; every touched batch is then re-read whole from storage, cleaned
 (duplicate removal spans all of a directory batch's parts, whenever they
-arrived) and written to ``<silver>/batch=<name>/`` with overwrite, so the
-folder always holds exactly that batch's clean rows.  A replayed micro-batch
-rewrites the same folders with the same rows, and the checkpoint makes a
-restarted query resume after the last committed micro-batch.
+arrived) and written below ``<silver>/batch=<name>/``, in one write for all of
+them that replaces their partitions.  Where a late part has moved a batch to
+another day, its folder is then replaced whole, so that it holds exactly that
+batch's clean rows.  A replayed micro-batch rewrites the same folders with the
+same rows, and the checkpoint makes a restarted query resume after the last
+committed micro-batch.
 
 The ingestion time of a batch is its arrival: the latest object-created
 notice of any of its files.  Notices come from a callable so every
@@ -28,6 +30,7 @@ from saleslake.operators.clean import clean, dedup_exact
 from saleslake.operators.reports import store_daily_counts
 from saleslake.plans.refine import batch_arrivals, stamp
 from saleslake.schemas import PARTITION_COLUMNS, RECORD_FIELDS
+from saleslake.session import hadoop_fs
 from saleslake.sources.raw import once, parse_raw_lines, relative_path
 from saleslake.sources.silver import silver_schema
 
@@ -88,6 +91,22 @@ def clean_batches(lines: DataFrame, notices: DataFrame) -> DataFrame:
     return stamped.select("batch", *RECORD_FIELDS, "ingested_at", *PARTITION_COLUMNS)
 
 
+def _write_batches(rows: DataFrame, root: str, by: list[str]) -> None:
+    """Write rows partitioned by ``by``, replacing only the partitions that get rows."""
+    writer = rows.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*by).parquet(root)
+
+
+def _days_held(spark: SparkSession, batch_folder: str) -> int:
+    """The number of day partitions in a batch's folder, 0 if there is none."""
+    fs, folder = hadoop_fs(spark, batch_folder)
+    level = [folder] if fs.exists(folder) else []
+    for column in PARTITION_COLUMNS:
+        below = [s.getPath() for path in level for s in fs.listStatus(path)]
+        level = [path for path in below if path.getName().startswith(f"{column}=")]
+    return len(level)
+
+
 def _handler(
     spark: SparkSession,
     raw_root: str,
@@ -100,18 +119,18 @@ def _handler(
         touched = touched_batches(micro)
         if not touched:
             return
-        rows = clean_batches(read_batches(spark, raw_root, touched, prefix), notices()).persist()
-        try:
-            present = {r["batch"] for r in rows.select("batch").distinct().collect()}
-            for name in sorted(present):
-                one = rows.where(F.col("batch") == name).drop("batch")
-                one.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(
-                    f"{silver_root}/batch={name}"
-                )
-                if daily_root is not None:
-                    store_daily_counts(one).write.mode("overwrite").parquet(f"{daily_root}/batch={name}")
-        finally:
-            rows.unpersist()
+        _write_batches(clean_batches(read_batches(spark, raw_root, touched, prefix), notices()), silver_root, ["batch", *PARTITION_COLUMNS])
+        folders = {name: f"{silver_root}/batch={name}" for name, _, _ in touched}
+        held = {name: _days_held(spark, folder) for name, folder in folders.items()}
+        for name in (name for name, days in held.items() if days > 1):
+            files = [t for t in touched if t[0] == name]
+            moved = clean_batches(read_batches(spark, raw_root, files, prefix), notices()).drop("batch")
+            moved.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+                *PARTITION_COLUMNS
+            ).parquet(folders[name])
+        written = [folders[name] for name, days in held.items() if days]
+        if daily_root is not None and written:
+            _write_batches(store_daily_counts(read_stream_silver(spark, silver_root, written), ["batch"]), daily_root, ["batch"])
 
     return handle
 
@@ -140,20 +159,21 @@ def start_batch_ingest(
     return writer.start()
 
 
-def read_stream_silver(spark: SparkSession, silver_root: str) -> DataFrame:
-    """The Silver written by the ingest stream, in the batch job's column order."""
+def read_stream_silver(spark: SparkSession, silver_root: str, folders: list[str] | None = None) -> DataFrame:
+    """The Silver written by the ingest stream, or some batches' folders of it, in the batch job's column order."""
     schema = silver_schema(with_batch=False)
     fields = ["batch STRING"] + [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields]
     return (
         spark.read.schema(", ".join(fields))
-        .parquet(silver_root)
+        .option("basePath", silver_root)
+        .parquet(*(folders or [silver_root]))
         .select("batch", *RECORD_FIELDS, "ingested_at", *PARTITION_COLUMNS)
     )
 
 
 def daily_store_revenue(spark: SparkSession, daily_root: str) -> DataFrame:
     """Per store and sale date, sales and revenue over all batches ingested so far."""
-    per_batch = spark.read.parquet(daily_root)
+    per_batch = spark.read.schema("store_id string, sale_date date, n_sales bigint, revenue decimal(18,2)").parquet(daily_root)
     return per_batch.groupBy("store_id", "sale_date").agg(
         F.sum("n_sales").cast("bigint").alias("n_sales"), money_sum(F.col("revenue")).alias("revenue")
     )

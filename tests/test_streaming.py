@@ -98,6 +98,38 @@ def test_ingest_equals_batch_across_restarts_and_replays(spark):
     assert sum(r["n_sales"] for r in totals) == dated
 
 
+def test_a_late_part_moves_its_batch_to_another_day(spark):
+    run = new_run_dir(spark, "test_moved")
+    raw, silver, daily = f"{run}/lake", f"{run}/silver", f"{run}/daily"
+    for name, n_rows in (("part-00000", 2), ("part-00001", 3)):
+        land(raw, f"raw/sales/sales_20250302_100000/{name}.json")
+        so_far = notices(spark).where(F.col("object_path") <= f"raw/sales/sales_20250302_100000/{name}.json")
+        touched = lines_table(spark).where(F.col("source_file").endswith(f"{name}.json"))
+        ingest._handler(spark, raw, silver, lambda: so_far, "raw/sales", daily)(touched, 0)
+        assert ingest.read_stream_silver(spark, silver).count() == n_rows
+    assert {r.sales_day for r in ingest.read_stream_silver(spark, silver).collect()} == {3}
+    assert sum(r["n_sales"] for r in ingest.daily_store_revenue(spark, daily).collect()) == 2
+
+
+def test_more_batches_take_no_more_jobs(spark):
+    run = new_run_dir(spark, "test_jobs")
+    sc, jobs = spark.sparkContext, []
+    for first, n in ((10, 2), (20, 9)):
+        raw, names = f"{run}/lake", [f"raw/sales/sales_202503{first + i}_100000.json" for i in range(n)]
+        for name in names:
+            os.makedirs(os.path.dirname(os.path.join(local(raw), name)), exist_ok=True)
+            with open(os.path.join(local(raw), name), "w", encoding="utf-8") as fh:
+                fh.write(line(1) + "\n")
+        arrived = spark.createDataFrame([(name, dt.datetime(2025, 3, 31)) for name in names], "object_path string, arrived_at timestamp")
+        sc.setJobGroup(f"{run}-{n}", "ingest")
+        touched = spark.createDataFrame([(name, "") for name in names], "source_file string, line string")
+        ingest._handler(spark, raw, f"{run}/silver", lambda: arrived, "raw/sales", f"{run}/daily")(touched, 0)
+        jobs.append(len(sc.statusTracker().getJobIdsForGroup(f"{run}-{n}")))
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert ingest.read_stream_silver(spark, f"{run}/silver").count() == 11
+    assert 0 < jobs[1] <= jobs[0]
+
+
 def test_keyed_updates_replace_on_replay(spark):
     run = new_run_dir(spark, "test_keyed")
     schema = "k string, v bigint"
