@@ -34,11 +34,11 @@ ID = (1 << ID_BITS) - 1
 #: Phrases below a first word before its container bursts.
 BURST = 4096
 #: Phrases, and distinct words, that one task remembers.
-TRIE_PHRASES = 700_000
-TRIE_WORDS = 400_000
+TRIE_PHRASES = 300_000
+TRIE_WORDS = 200_000
 SLICE_BYTES = 2 << 20
 #: Bytes of text, at most, whose phrases one task merges at a time.
-MERGED_BYTES = 16 << 20
+MERGED_BYTES = 6 << 20
 SALTS = 64
 
 

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from saleslake.llm import phrases
@@ -81,3 +82,15 @@ def test_given_table(spark, sf0001):
     docs = spark.read.parquet(sf0001 + "/documents.parquet")
     rows = [(r.lang, r.text) for r in docs.collect()]
     assert sorted(map(tuple, phrase_collocations(spark, sf0001).collect())) == plain(rows, 2000, 10)
+
+
+def test_counting_keeps_few_rare_phrases_in_memory():
+    rng = random.Random(5)
+    counter, total = phrases._Counter(4), 0
+    for k in range(8):
+        counter.add("en", pa.array([" ".join(f"w{rng.randrange(100_000)}" for _ in range(100_000))]))
+        for run in counter.runs(last=k == 7):
+            if run["part"][0].as_py() >= 0:
+                total += sum(pa.ipc.open_stream(run["run"][0].as_buffer()).read_all()["n"].to_pylist())
+        assert counter.trie.phrases <= 300_000
+    assert total == 800_000
