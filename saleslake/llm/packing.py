@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +34,12 @@ WORD_PENALTY = 256
 #: Sentences of more tokens may be cut after a word, about every so many tokens.
 LONG_SENTENCE = 128
 SPACING = 32
-REMEMBERED_WORDS = 800_000
+#: Words whose ids are remembered before those met only once are forgotten.
+REMEMBERED_WORDS = 300_000
 #: Bytes of text that are packed at a time.
-SLICE_BYTES = 5 << 20
+SLICE_BYTES = 4 << 20
+#: Words whose ids are put in place at a time.
+PLACED_WORDS = 100_000
 #: Latin letters without decomposed accents, perhaps followed by a full stop or comma.
 PLAIN_WORD = "^[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+[.,]?$"
 
@@ -49,19 +52,29 @@ class WordTokens:
     comma from the letters before it, so words of plain Latin letters are
     remembered in lower case and without that sign.
 
-    Word ``k`` has the ids ``pool[start[k]:start[k] + size[k]]``.
+    Word ``k`` has the ids ``pool[start[k]:start[k] + size[k]]`` and was asked for
+    ``met[k]`` times since words were last forgotten.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.pool = np.zeros(0, np.uint32)
-        self.start = self.size = np.zeros(0, np.int64)
+        self.start = self.size = self.met = np.zeros(0, np.int64)
         self._numbers(["", ".", ","])
 
+    def _forget(self) -> None:
+        """Keep the words met more than once, or none if those are too many as well."""
+        kept = self.met > 1
+        if kept.sum() > REMEMBERED_WORDS // 2:
+            kept[:] = False
+        kept[:3] = True  # the empty word and the two signs
+        self.known = {word: k for k, word in enumerate(compress(self.known, kept.tolist()))}
+        self.pool = self.pool[np.repeat(kept, self.size)]
+        self.size = self.size[kept]
+        self.start = np.cumsum(self.size) - self.size
+        self.met = np.zeros(len(self.size), np.int64)
+
     def _numbers(self, words: list[str]) -> np.ndarray:
         """The number of each word, after encoding the new ones."""
         known = self.known
@@ -73,8 +86,11 @@ class WordTokens:
             known.update(zip(some, range(len(known), len(known) + len(some))))
             self.start = np.concatenate((self.start, len(self.pool) + np.cumsum(size) - size))
             self.size = np.concatenate((self.size, size))
+            self.met = np.concatenate((self.met, np.zeros(len(size), np.int64)))
             self.pool = np.concatenate((self.pool, np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))))
-        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        numbers = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        self.met[numbers] += 1
+        return numbers
 
     def of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word the numbers of its two parts; the second is 0, the empty word, for most."""
@@ -110,23 +126,27 @@ def _tokens(texts: pa.Array, vocabulary: WordTokens, end_id: int) -> tuple[np.nd
     doc_ends = np.cumsum(counts)
     out = np.full(int(doc_ends[-1]), end_id, np.uint32)
     # Place the ids of all first parts, then those of the second parts behind them.
-    for part, before in ((one, np.zeros_like(one)), (two, vocabulary.size[one])):
-        size = vocabulary.size[part][words.codes]
-        within = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
-        place = np.repeat(stop - length + before[words.codes], size) + within
-        out[place] = vocabulary.pool[np.repeat(vocabulary.start[part][words.codes], size) + within]
+    for first in range(0, len(words.codes), PLACED_WORDS):
+        some = slice(first, first + PLACED_WORDS)
+        codes, begin = words.codes[some], stop[some] - length[some]
+        for part, before in ((one, np.zeros_like(one)), (two, vocabulary.size[one])):
+            size = vocabulary.size[part[codes]]
+            within = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
+            place = np.repeat(begin + before[codes], size) + within
+            out[place] = vocabulary.pool[np.repeat(vocabulary.start[part[codes]], size) + within]
     sentences = stop[ending[words.codes]]
     return out, doc_ends, *_fewer_cuts(sentences, doc_ends, stop)
 
 
 def _fewer_cuts(sentences: np.ndarray, docs: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Cuts and penalties: ends of documents and sentences, and of some words within long sentences."""
-    main = np.union1d(sentences, docs)
+    main = np.sort(np.concatenate((sentences, docs)), kind="stable")
+    main = main[np.diff(main, prepend=-1) > 0]
     gap = np.diff(main, prepend=0)[np.minimum(np.searchsorted(main, words), len(main) - 1)]
     words = words[gap > LONG_SENTENCE]
     words = np.setdiff1d(words[np.diff(words // SPACING, prepend=-1) > 0], main)
     cuts = np.concatenate((main, words))
-    cost = np.where(np.isin(main, docs), 0, SENTENCE_PENALTY)
+    cost = np.where(docs[np.searchsorted(docs, main)] == main, 0, SENTENCE_PENALTY)
     order = np.argsort(cuts)
     return cuts[order], np.concatenate((cost, np.full(len(words), WORD_PENALTY)))[order]
 

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,7 +16,8 @@ from saleslake.llm.components import connected_components
 from saleslake.llm.fingerprints import edit_resistance
 from saleslake.llm.mixing import mixing_rates
 from saleslake.llm.near_duplicates import chunks_needed, near_duplicates, without_near_duplicates
-from saleslake.llm.packing import choose_cuts, pack
+from saleslake.llm import packing
+from saleslake.llm.packing import WordTokens, choose_cuts, pack
 from saleslake.llm.personal_data import find_personal_data, mask_personal_data, span_list
 from saleslake.llm.quality import score_quality
 from saleslake.llm.repeated_passages import _compact, _list_stretches, _mark_paths, remove_repeated_passages
@@ -169,6 +171,20 @@ def test_packing_keeps_every_token_once(docs, rows, empty):
     assert pack(empty, path).count() == 0
 
 
+def test_packing_remembers_the_words_that_recur(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 100)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    vocabulary, tokenizer = WordTokens(path), Tokenizer.from_file(path)
+    for k in range(3):
+        words = ["the", "house.", *(f"{k}x{i}" for i in range(30))]
+        parts = vocabulary.of(pa.array(words))
+        ids = [[i for n in pair for i in vocabulary.pool[vocabulary.start[n] :][: vocabulary.size[n]]] for pair in zip(*parts)]
+        assert ids == [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    for new in ([f"y{i}" for i in range(100)], ["z"]):
+        vocabulary.of(pa.array(new))
+    assert {"the", "house"} <= vocabulary.known.keys() and len(vocabulary.known) < 10
+
+
 def test_cuts_cost_no_more_than_any_other_choice():
     rng = random.Random(9)
     for _ in range(50):
