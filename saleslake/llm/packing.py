@@ -14,10 +14,11 @@ are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import os
 from collections import deque
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain, compress
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +28,15 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from saleslake.llm.tables import map_batches
-from saleslake.llm.words import split_words, text_slices
+from saleslake.llm.words import code_words, text_slices
 
 SENTENCE_PENALTY = 16
 WORD_PENALTY = 256
 #: Sentences of more tokens may be cut after a word, about every so many tokens.
 LONG_SENTENCE = 128
 SPACING = 32
-#: Words whose ids are remembered before those met only once are forgotten.
-REMEMBERED_WORDS = 300_000
+#: Words whose ids are remembered before those met least are forgotten.
+REMEMBERED_WORDS = 600_000
 #: Bytes of text that are packed at a time.
 SLICE_BYTES = 4 << 20
 #: Words whose ids are put in place at a time.
@@ -52,53 +53,61 @@ class WordTokens:
     comma from the letters before it, so words of plain Latin letters are
     remembered in lower case and without that sign.
 
-    Word ``k`` has the ids ``pool[start[k]:start[k] + size[k]]`` and was asked for
-    ``met[k]`` times since words were last forgotten.
+    Word ``k`` is ``words[k]``, has the ids ``pool[start[k]:start[k] + size[k]]`` and
+    was asked for ``met[k]`` times, older times counting less.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, int] = {}
+        self.words = pa.array([], pa.string())
         self.pool = np.zeros(0, np.uint32)
         self.start = self.size = self.met = np.zeros(0, np.int64)
-        self._numbers(["", ".", ","])
+        self._numbers(pa.array(["", ".", ","]))
+
+    @property
+    def known(self) -> dict[str, int]:
+        """The number of each remembered word."""
+        return {word: k for k, word in enumerate(self.words.to_pylist())}
 
     def _forget(self) -> None:
-        """Keep the words met more than once, or none if those are too many as well."""
-        kept = self.met > 1
-        if kept.sum() > REMEMBERED_WORDS // 2:
-            kept[:] = False
+        """Keep the words met more than once, at most half of what may be remembered."""
+        kept = self.met > max(1, np.partition(self.met, -(REMEMBERED_WORDS // 2))[-(REMEMBERED_WORDS // 2)])
         kept[:3] = True  # the empty word and the two signs
-        self.known = {word: k for k, word in enumerate(compress(self.known, kept.tolist()))}
+        self.words = self.words.filter(pa.array(kept))
         self.pool = self.pool[np.repeat(kept, self.size)]
         self.size = self.size[kept]
         self.start = np.cumsum(self.size) - self.size
-        self.met = np.zeros(len(self.size), np.int64)
+        self.met = self.met[kept] // 2
 
-    def _numbers(self, words: list[str]) -> np.ndarray:
-        """The number of each word, after encoding the new ones."""
-        known = self.known
-        new = [w for w in words if w not in known]
-        for first in range(0, len(new), 10_000):
-            some = new[first : first + 10_000]
+    def _remember(self, words: pa.Array) -> None:
+        """Encode new words."""
+        for first in range(0, len(words), 10_000):
+            some = words.slice(first, 10_000).to_pylist()
             ids = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             size = np.fromiter(map(len, ids), np.int64, len(ids))
-            known.update(zip(some, range(len(known), len(known) + len(some))))
             self.start = np.concatenate((self.start, len(self.pool) + np.cumsum(size) - size))
             self.size = np.concatenate((self.size, size))
-            self.met = np.concatenate((self.met, np.zeros(len(size), np.int64)))
             self.pool = np.concatenate((self.pool, np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))))
-        numbers = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        self.met = np.concatenate((self.met, np.zeros(len(words), np.int64)))
+        self.words = pa.concat_arrays([self.words, words])
+
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """The number of each word, after encoding the new ones."""
+        numbers = pc.index_in(words, value_set=self.words)
+        if numbers.null_count:
+            new, known = pc.unique(words.filter(pc.is_null(numbers))), len(self.words)
+            self._remember(new)
+            numbers = pc.coalesce(numbers, pc.add(pc.index_in(words, value_set=new), pa.scalar(known, pa.int32())))
+        numbers = numbers.to_numpy()
         self.met[numbers] += 1
         return numbers
 
     def of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word the numbers of its two parts; the second is 0, the empty word, for most."""
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.words) > REMEMBERED_WORDS:
             self._forget()
         plain = pc.match_substring_regex(words, PLAIN_WORD)
-        stems = pc.if_else(plain, pc.utf8_lower(pc.utf8_rtrim(words, characters=".,")), words).dictionary_encode()
-        first = self._numbers(stems.dictionary.to_pylist())[stems.indices.to_numpy()] if len(words) else np.zeros(0, np.int64)
+        first = self._numbers(pc.if_else(plain, pc.utf8_lower(pc.utf8_rtrim(words, characters=".,")), words))
         second = np.zeros(len(words), np.int64)
         for number, sign in ((1, "."), (2, ",")):
             second[pc.and_(plain, pc.ends_with(words, sign)).to_numpy(zero_copy_only=False)] = number
@@ -107,34 +116,35 @@ class WordTokens:
 
 @cache
 def word_tokens(path: str) -> WordTokens:
-    """One tokenizer for all tasks that a worker process runs."""
+    """One tokenizer for all tasks that a worker process runs, with one thread as each task has one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokens(path)
 
 
 def _tokens(texts: pa.Array, vocabulary: WordTokens, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Ids of the texts, where each document ends, and the possible cuts with their penalties."""
-    words = split_words(texts)
-    distinct = pa.array(words.distinct, pa.string())
+    codes, offsets, distinct = code_words(texts)
+    distinct = distinct.cast(pa.string())
     one, two = vocabulary.of(distinct)
     ending = pc.match_substring_regex(distinct, "[.!?]$").to_numpy(zero_copy_only=False)
 
-    n_docs = len(words.offsets) - 1
-    length = (vocabulary.size[one] + vocabulary.size[two])[words.codes]
-    doc = np.repeat(np.arange(n_docs), np.diff(words.offsets))
+    n_docs = len(offsets) - 1
+    length = (vocabulary.size[one] + vocabulary.size[two])[codes]
+    doc = np.repeat(np.arange(n_docs), np.diff(offsets))
     stop = np.cumsum(length) + doc  # each earlier document added its end id
     counts = np.bincount(doc, length, minlength=n_docs).astype(np.int64) + 1
     doc_ends = np.cumsum(counts)
     out = np.full(int(doc_ends[-1]), end_id, np.uint32)
     # Place the ids of all first parts, then those of the second parts behind them.
-    for first in range(0, len(words.codes), PLACED_WORDS):
+    for first in range(0, len(codes), PLACED_WORDS):
         some = slice(first, first + PLACED_WORDS)
-        codes, begin = words.codes[some], stop[some] - length[some]
+        placed, begin = codes[some], stop[some] - length[some]
         for part, before in ((one, np.zeros_like(one)), (two, vocabulary.size[one])):
-            size = vocabulary.size[part[codes]]
+            size = vocabulary.size[part[placed]]
             within = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
-            place = np.repeat(begin + before[codes], size) + within
-            out[place] = vocabulary.pool[np.repeat(vocabulary.start[part[codes]], size) + within]
-    sentences = stop[ending[words.codes]]
+            place = np.repeat(begin + before[placed], size) + within
+            out[place] = vocabulary.pool[np.repeat(vocabulary.start[part[placed]], size) + within]
+    sentences = stop[ending[codes]]
     return out, doc_ends, *_fewer_cuts(sentences, doc_ends, stop)
 
 
@@ -144,7 +154,8 @@ def _fewer_cuts(sentences: np.ndarray, docs: np.ndarray, words: np.ndarray) -> t
     main = main[np.diff(main, prepend=-1) > 0]
     gap = np.diff(main, prepend=0)[np.minimum(np.searchsorted(main, words), len(main) - 1)]
     words = words[gap > LONG_SENTENCE]
-    words = np.setdiff1d(words[np.diff(words // SPACING, prepend=-1) > 0], main)
+    words = words[np.diff(words // SPACING, prepend=-1) > 0]
+    words = words[main[np.searchsorted(main, words)] != words]  # a document's end follows every word
     cuts = np.concatenate((main, words))
     cost = np.where(docs[np.searchsorted(docs, main)] == main, 0, SENTENCE_PENALTY)
     order = np.argsort(cuts)

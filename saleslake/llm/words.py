@@ -42,8 +42,8 @@ def text_slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[tupl
         start = stop
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Split texts into words at ASCII white space."""
+def code_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Split texts into words at ASCII white space: codes, offsets and distinct words as in ``Words``."""
     lists = pc.ascii_split_whitespace(texts)
     flat = lists.flatten()
     ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -52,7 +52,13 @@ def split_words(texts: pa.Array) -> Words:
     offsets = kept[np.concatenate(([0], ends))]
     coded = flat.filter(pa.array(filled)).dictionary_encode()
     codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    return Words(codes, offsets, coded.dictionary.to_pylist())
+    return codes, offsets, coded.dictionary
+
+
+def split_words(texts: pa.Array) -> Words:
+    """Split texts into words at ASCII white space."""
+    codes, offsets, distinct = code_words(texts)
+    return Words(codes, offsets, distinct.to_pylist())
 
 
 def mix(x: np.ndarray) -> np.ndarray:

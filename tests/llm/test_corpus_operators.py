@@ -185,6 +185,15 @@ def test_packing_remembers_the_words_that_recur(monkeypatch):
     assert {"the", "house"} <= vocabulary.known.keys() and len(vocabulary.known) < 10
 
 
+def test_packing_remembers_the_words_met_most(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 100)
+    vocabulary = WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = [a + b for a in WORDS[:9] for b in WORDS[:10]]  # 90, more than half of what is remembered
+    for some in (words, words, words[:20], words[:20], [f"y{i}" for i in range(20)], ["z"]):
+        vocabulary.of(pa.array(some))
+    assert set(words[:20]) <= vocabulary.known.keys() and len(vocabulary.known) < 50
+
+
 def test_cuts_cost_no_more_than_any_other_choice():
     rng = random.Random(9)
     for _ in range(50):
