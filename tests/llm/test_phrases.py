@@ -94,3 +94,24 @@ def test_counting_keeps_few_rare_phrases_in_memory():
                 total += sum(pa.ipc.open_stream(run["run"][0].as_buffer()).read_all()["n"].to_pylist())
         assert counter.trie.phrases <= 300_000
     assert total == 800_000
+
+
+def test_phrases_leave_a_task_in_few_runs():
+    """Each run costs time of its own, so a full trie must not add one to every part."""
+    rng = random.Random(6)
+    counter, sizes = phrases._Counter(50), []
+    for k in range(8):
+        counter.add("en", pa.array([" ".join(f"w{rng.randrange(1000)}" for _ in range(100_000))]))
+        for run in counter.runs(last=k == 7):
+            if run["part"][0].as_py() >= 0:
+                sizes.append(sum(pa.ipc.open_stream(run["run"][0].as_buffer()).read_all()["n"].to_pylist()))
+    assert sum(sizes) == 800_000 and len(sizes) == 50
+
+
+@pytest.mark.parametrize("waiting", [50, 1_000_000])
+def test_many_parts_are_cut_in_two_steps(spark, rows, waiting, monkeypatch):
+    monkeypatch.setattr(phrases, "MERGED_BYTES", 2000)
+    monkeypatch.setattr(phrases, "MOST_PARTS", 3)
+    monkeypatch.setattr(phrases, "WAITING_PHRASES", waiting)
+    table = spark.createDataFrame(rows, "lang string, text string").repartition(5)
+    assert sorted(map(tuple, collocations(table, 2000, 2).collect())) == plain(rows, 2000, 2)
